@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -69,6 +70,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, np.ndarray):
+        return [_norm(x) for x in v.tolist()]
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return _norm(v.item())
@@ -115,4 +118,5 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, rel: float = 1e-9, abs_tol
     left.sort(key=_key)
     right.sort(key=_key)
     for a, b in zip(left, right):
-        assert all(_close(x, y, rel, abs_tol) for x, y in zip(a, b)), (a, b)
+        bad = [(c, x, y) for c, x, y in zip(cols, a, b) if not _close(x, y, rel, abs_tol)]
+        assert not bad, (bad, a, b)
