@@ -140,3 +140,43 @@ def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42) -> D
 def stratified_folds(df: DataFrame, target: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold``: k folds with equal class proportions (sizes within one per class)."""
     return ranking.stratified_folds(df, target, k, seed)
+
+
+def multi_levels(fit: DataFrame, cols: Sequence[str], limit: int = MAX_LEVELS) -> dict[str, list[str]]:
+    """Sorted distinct non-NULL text values of several columns, from one distinct pass."""
+    wide = fit.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    pairs = (wide.unpivot([], list(cols), "column", "value").where(F.col("value").isNotNull())
+             .distinct())
+    rows = bounded_rows(pairs, limit * max(len(cols), 1))
+    if rows is None:
+        raise ValueError("too many levels to encode inline")
+    out: dict[str, list[str]] = {c: [] for c in cols}
+    for r in rows:
+        out[r["column"]].append(r["value"])
+    return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
+
+
+def design_matrix(df: DataFrame, fit: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Imputed, variance-filtered, standardized numbers and one-hot categories, learned on ``fit``.
+
+    Numbers: NULL -> 0, columns constant on ``fit`` dropped, then
+    (x - mean) / population std. Categories (text, or 0/1 flags as text):
+    NULL -> 'missing', one indicator per level seen in ``fit``, none dropped;
+    unseen levels give all zeros.
+    """
+    num = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric}
+    cat = {c: F.coalesce(F.col(c).cast("string"), F.lit("missing")) for c in categorical}
+    fit_i = fit.select(*[e.alias(c) for c, e in num.items()], *[e.alias(c) for c, e in cat.items()])
+    stats = fit_i.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c)
+                        for c in numeric]).first() if numeric else None
+    kept = [c for c in numeric if stats[c]["s"] and stats[c]["s"] > 0]
+    lv = multi_levels(fit_i, list(categorical)) if categorical else {}
+    cols = [F.col(k) for k in keep]
+    for c in kept:
+        cols.append(((num[c] - F.lit(stats[c]["m"])) / F.lit(stats[c]["s"])).alias(f"num_{c}"))
+    for c in categorical:
+        # Named by level position, since levels may differ only in case.
+        for i, v in enumerate(lv[c]):
+            cols.append(F.when(cat[c] == F.lit(v), 1.0).otherwise(0.0).alias(f"cat_{c}_{i}"))
+    return df.select(*cols)
