@@ -257,27 +257,67 @@ def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200,
                     (density * F.col("n") * (F.col("hi") - F.col("lo")) / hist_bins).alias("scaled")))
 
 
+def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Sums over rows where both columns are non-NULL, for every ordered pair.
+
+    Returns (col_a, col_b, n, sx, sy, sxx, syy, sxy) with x = a - centre_a and
+    y = b - centre_b, centres being the column means (from a first, cheap
+    aggregate) so the sums stay well conditioned. Each task reduces its rows
+    to four d x d matrices with NumPy (mask'mask, x'mask, x^2'mask, x'x), and
+    Spark adds the matrices of all tasks; one pass, whatever the row count.
+    """
+    import numpy as np
+    import pandas as pd
+
+    d = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    centre = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(d)])
+
+    def gram(batches):
+        acc = np.zeros((4, d, d))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan)
+            mask = ~np.isnan(x)
+            m = mask.astype(float)
+            x0 = np.where(mask, x - centre, 0.0)
+            acc[0] += m.T @ m
+            acc[1] += x0.T @ m
+            acc[2] += (x0 * x0).T @ m
+            acc[3] += x0.T @ x0
+        yield pd.DataFrame({"k": np.arange(4 * d * d, dtype=np.int32), "v": acc.ravel()})
+
+    wide = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    sums = wide.mapInPandas(gram, "k int, v double").groupBy("k").agg(F.sum("v").alias("v"))
+    cell = sums.select((F.col("k") / (d * d)).cast("int").alias("m"),
+                       ((F.col("k") % (d * d)) / d).cast("int").alias("a"),
+                       (F.col("k") % d).alias("b"), "v")
+    names = F.array(*[F.lit(c) for c in cols])
+    g = cell.groupBy("a", "b").agg(*[F.max(F.when(F.col("m") == i, F.col("v"))).alias(f"g{i}") for i in range(4)])
+    t = g.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("g1").alias("t1"), F.col("g2").alias("t2"))
+    out = g.join(t, ["a", "b"])
+    return out.select(F.element_at(names, F.col("a") + 1).alias("col_a"), F.element_at(names, F.col("b") + 1).alias("col_b"),
+                      F.col("g0").cast("bigint").alias("n"), F.col("g1").alias("sx"), F.col("t1").alias("sy"),
+                      F.col("g2").alias("sxx"), F.col("t2").alias("syy"), F.col("g3").alias("sxy"))
+
+
+# Relative size below which a centred sum of squares counts as zero spread.
+CONSTANT_TOLERANCE = 1e-12
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, on rows where both are non-NULL.
 
     ``r`` is NULL when fewer than two rows remain or either column is
-    constant on them. All pairs come from one aggregate over the table.
+    constant on them. All pairs come from one pass (``pairwise_moments``).
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
-                 F.regr_syy(y, x).alias(f"syy{i}"), F.regr_sxy(y, x).alias(f"sxy{i}")]
-    row = df.agg(*aggs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        n, sxx, syy, sxy = (F.col(f"{s}{i}") for s in ("n", "sxx", "syy", "sxy"))
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0),
-                   F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                n.cast("bigint").alias("n"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    n.cast("bigint").alias("n"), r.alias("r")))
-    return row.select(F.inline(F.array(*structs)))
+    mom = pairwise_moments(df, cols)
+    n = F.col("n").cast("double")
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    out = mom.withColumns({"vx": vx, "vy": vy, "cov": cov})
+    spread = ((F.col("vx") > CONSTANT_TOLERANCE * F.col("sxx")) & (F.col("vy") > CONSTANT_TOLERANCE * F.col("syy"))
+              & (F.col("vx") > 0) & (F.col("vy") > 0))
+    r = F.when((F.col("n") >= 2) & spread,
+               F.least(F.greatest(F.col("cov") / F.sqrt(F.col("vx") * F.col("vy")), F.lit(-1.0)), F.lit(1.0)))
+    return out.select("col_a", "col_b", "n", r.alias("r"))
