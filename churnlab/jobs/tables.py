@@ -218,3 +218,19 @@ def formatted_geography_report(spark: SparkSession, data_dir: str) -> DataFrame:
         formatting.percent(F.col("churn_rate") * 100).alias("churn_pct"),
         formatting.money("total_balance").alias("total_balance"),
         formatting.percent(F.col("balance_share_pct")).alias("balance_share_pct"))
+
+
+FORMATTED_GEOGRAPHY_REPORT_SQL = """
+WITH g AS (
+  SELECT Geography, COUNT(*) AS customers, COUNT_IF(Exited = 1) AS leavers, SUM(Balance) AS total_balance
+  FROM customer_records WHERE Geography IS NOT NULL GROUP BY Geography
+), s AS (
+  SELECT *, leavers::DOUBLE / customers AS churn_rate,
+         100.0 * total_balance / SUM(total_balance) OVER () AS share FROM g
+)
+SELECT Geography, format('{:,}', customers) AS customers, format('{:,}', leavers) AS leavers,
+       format('{:,.2f}', ROUND(churn_rate * 100, 2)) || ' %' AS churn_pct,
+       format('{:,.2f}', ROUND(total_balance, 2)) AS total_balance,
+       format('{:,.2f}', ROUND(share, 2)) || ' %' AS balance_share_pct
+FROM s
+"""

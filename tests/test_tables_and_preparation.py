@@ -79,3 +79,19 @@ def test_folds_balanced(spark, odd_dir):
         by.setdefault(r["Exited"], [0] * 5)[r["fold"]] += 1
     for sizes in by.values():
         assert max(sizes) - min(sizes) <= 1
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_formatted_report(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(tables.formatted_geography_report(spark, data_dir),
+                     duck_query(data_dir, tables.FORMATTED_GEOGRAPHY_REPORT_SQL))
+
+
+def test_exploratory_report_sections(spark, small_dir):
+    from churnlab.jobs.report import exploratory_report
+    rows = exploratory_report(spark, small_dir).collect()
+    sections = {r["section"] for r in rows}
+    assert {"churn_rate", "churn_by_geography", "describe_numeric", "shapiro_wilk_normality"} <= sections
+    rate = [r["value"] for r in rows if r["section"] == "churn_rate" and r["metric"] == "churn_rate"]
+    assert len(rate) == 1 and 0 <= rate[0] <= 1
