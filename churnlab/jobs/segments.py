@@ -229,7 +229,7 @@ FROM k WHERE age_group IS NOT NULL GROUP BY age_group
 """
 
 
-def balance_groups(df: DataFrame, strategy: str = "map") -> DataFrame:
+def balance_groups(df: DataFrame, strategy: str | None = None) -> DataFrame:
     """Add ``balance_group`` (quartile groups, or equal widths when edges repeat) and ``edge_rule``."""
     qs = quantiles.exact_quantiles(df, ["Balance"], [0.0, 0.25, 0.5, 0.75, 1.0], strategy)
     q = F.col("Balance")

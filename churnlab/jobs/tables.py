@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab import presets
 from churnlab.functions import formatting
 from churnlab.operators import features, preparation, segments
 from churnlab.plans import abt as abt_plan

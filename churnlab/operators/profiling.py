@@ -75,7 +75,7 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.max("n").cast("bigint").alias("top_n"))
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], strategy: str = "map") -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str], strategy: str | None = None) -> DataFrame:
     """n, mean, sample std, min, quartiles and max per column, one row each."""
     stats = df.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
                               F.stddev_samp(c).alias("std"),
@@ -102,7 +102,7 @@ def _quartile_frame(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
 
 def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5,
-                 strategy: str = "map") -> DataFrame:
+                 strategy: str | None = None) -> DataFrame:
     """Quartiles, fences and counts strictly outside them, per column.
 
     ``pct`` is the share of all table rows, NULLs included, rounded to 3
@@ -147,7 +147,7 @@ def outlier_values(df: DataFrame, limits: Sequence[tuple[str, str, float]]) -> D
     return out.distinct()
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], strategy: str = "map") -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str], strategy: str | None = None) -> DataFrame:
     """Quartiles, whiskers at the extreme values inside the fences, and notch."""
     qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75], strategy)
     fences = qs.select(*[F.struct(

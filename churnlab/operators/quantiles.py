@@ -29,16 +29,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns with more distinct values than this use the ``select`` strategy.
-MAP_DISTINCT_LIMIT = 200_000
+MAP_DISTINCT_LIMIT = 2_000_000
 # Accuracy of the bracketing ``percentile_approx`` passes.
 APPROX_ACCURACY = 10_000
 # Most (value, count) pairs gathered for one bracket before ranking.
 SLICE_LIMIT = 200_000
 
 
+# Strategy used when a caller does not choose one.
+DEFAULT_STRATEGY = "auto"
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    strategy: str = "map") -> DataFrame:
+                    strategy: str | None = None) -> DataFrame:
     """One row; column ``c`` holds the quantiles of ``c`` at ``probs``."""
+    strategy = strategy or DEFAULT_STRATEGY
     if strategy == "auto":
         probe = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
         small = [c for c in cols if probe[c] <= MAP_DISTINCT_LIMIT]
@@ -167,7 +172,7 @@ def _bracket_slices(df: DataFrame, keys: list, targets: dict) -> dict:
     return out
 
 
-def quantile_edges(df: DataFrame, col: str, q: int, strategy: str = "map") -> DataFrame:
+def quantile_edges(df: DataFrame, col: str, q: int, strategy: str | None = None) -> DataFrame:
     """One row with ``edges``: distinct quantiles at 0, 1/q, ..., 1 of ``col``."""
     probs = [k / q for k in range(q + 1)]
     qs = exact_quantiles(df, [col], probs, strategy)

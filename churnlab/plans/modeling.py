@@ -20,12 +20,10 @@ Translations of the reference's cost parameters to Spark's objectives:
 from __future__ import annotations
 
 import json
-import math
 import random
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -35,9 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab import presets
-from churnlab.functions import binning
 from churnlab.operators import evaluation, preparation, ranking
-from churnlab.session import bounded_rows
 
 SEED = 42
 N_CANDIDATES = 10
