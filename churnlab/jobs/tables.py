@@ -233,3 +233,41 @@ SELECT Geography, format('{:,}', customers) AS customers, format('{:,}', leavers
        format('{:,.2f}', ROUND(share, 2)) || ' %' AS balance_share_pct
 FROM s
 """
+
+
+def _correlated_features_sql() -> str:
+    cols = CORRELATION_SCREEN_COLUMNS
+    pairs = []
+    for j, b in enumerate(cols):
+        for i, a in enumerate(cols[:j]):
+            pairs.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, {i} AS ia, "
+                f"CASE WHEN REGR_COUNT({b}, {a}) >= 2 AND REGR_SXX({b}, {a}) > 0 AND REGR_SYY({b}, {a}) > 0 "
+                f"THEN REGR_SXY({b}, {a}) / SQRT(REGR_SXX({b}, {a}) * REGR_SYY({b}, {a})) END AS r FROM wide")
+    return f"""WITH {REFINED_SQL_CTE}, geo AS (
+  SELECT Geography AS gg, AVG(Balance) AS mb, STDDEV_SAMP(Balance) AS sb, AVG(EstimatedSalary) AS ms,
+         STDDEV_SAMP(EstimatedSalary) AS ss, AVG(CreditScore) AS mc
+  FROM abt WHERE Geography IS NOT NULL GROUP BY Geography
+), wide AS MATERIALIZED (
+  SELECT r.*,
+         CASE WHEN sb <> 0 THEN (Balance - mb) / sb END AS balance_zscore_geo,
+         CASE WHEN ss <> 0 THEN (EstimatedSalary - ms) / ss END AS salary_zscore_geo,
+         CreditScore * Balance AS credit_balance_interaction,
+         (CreditScore * NumOfProducts)::INTEGER AS credit_products_interaction,
+         CASE WHEN Tenure + 1 <> 0 THEN NumOfProducts::DOUBLE / (Tenure + 1) END AS products_per_year,
+         CASE WHEN NumOfProducts + 1 <> 0 THEN Balance / (NumOfProducts + 1) END AS balance_per_product,
+         CASE WHEN NumOfProducts + 1 <> 0 THEN EstimatedSalary / (NumOfProducts + 1) END AS salary_per_product,
+         CASE WHEN NumOfProducts = 1 THEN 1 ELSE 0 END AS low_relationship_customer,
+         CASE WHEN mb + 1 <> 0 THEN Balance / (mb + 1) END AS balance_vs_geo_avg,
+         CASE WHEN ms + 1 <> 0 THEN EstimatedSalary / (ms + 1) END AS salary_vs_geo_avg,
+         CASE WHEN mc + 1 <> 0 THEN CreditScore / (mc + 1) END AS credit_score_vs_geo_avg
+  FROM refined r LEFT JOIN geo ON r.Geography = gg
+), pairs AS (
+{chr(10).join(('UNION ALL ' if k else '') + p for k, p in enumerate(pairs))}
+)
+SELECT col_b AS feature, arg_min(col_a, (-ABS(r), ia)) AS partner, MAX(ABS(r)) AS max_abs_r
+FROM pairs WHERE r IS NOT NULL GROUP BY col_b HAVING MAX(ABS(r)) > 0.85
+"""
+
+
+CORRELATED_FEATURES_SQL = _correlated_features_sql()

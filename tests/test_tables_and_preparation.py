@@ -95,3 +95,10 @@ def test_exploratory_report_sections(spark, small_dir):
     assert {"churn_rate", "churn_by_geography", "describe_numeric", "shapiro_wilk_normality"} <= sections
     rate = [r["value"] for r in rows if r["section"] == "churn_rate" and r["metric"] == "churn_rate"]
     assert len(rate) == 1 and 0 <= rate[0] <= 1
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_correlated_features_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(tables.correlated_features(spark, data_dir),
+                     duck_query(data_dir, tables.CORRELATED_FEATURES_SQL), rel=1e-8, abs_tol=1e-8)
