@@ -271,3 +271,35 @@ FROM pairs WHERE r IS NOT NULL GROUP BY col_b HAVING MAX(ABS(r)) > 0.85
 
 
 CORRELATED_FEATURES_SQL = _correlated_features_sql()
+
+
+def _refined_fields():
+    return [(f.name, f.dataType.simpleString()) for f in abt_plan.REFINED_SCHEMA.fields]
+
+
+CONSTANT_COLUMNS_SQL = f"WITH {REFINED_SQL_CTE}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", COUNT(DISTINCT "{c}")::BIGINT AS distinct_values FROM refined
+HAVING COUNT(DISTINCT "{c}") < 2""" for c, _ in _refined_fields())
+
+_INPUT_FIELDS = [(c, t) for c, t in _refined_fields()
+                 if c not in ("CustomerId", "processing_date", "refined_date", "Exited")]
+
+
+def _role_sql(c: str, t: str) -> str:
+    if t == "string":
+        return f"""SELECT '{c}' AS "column", 'text' AS role, TRUE AS categorical"""
+    binary = f"""MIN("{c}") = 0 AND MAX("{c}") = 1 AND COUNT_IF("{c}" NOT IN (0, 1)) = 0"""
+    return (f"""SELECT '{c}' AS "column", CASE WHEN {binary} THEN 'binary' ELSE 'numeric' END AS role,
+       COALESCE({binary}, FALSE) AS categorical FROM refined""")
+
+
+_ROLES_UNION = "\nUNION ALL\n".join(_role_sql(c, t) for c, t in _INPUT_FIELDS)
+
+COLUMN_ROLES_SQL = f"WITH {REFINED_SQL_CTE}\n{_ROLES_UNION}"
+
+VARIANCE_FILTER_SQL = f"WITH {REFINED_SQL_CTE}, roles AS ({_ROLES_UNION}),\nv AS (\n" + \
+    "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS "column", VAR_POP(COALESCE("{c}"::DOUBLE, 0.0)) AS variance FROM refined"""
+        for c, t in _INPUT_FIELDS if t != "string") + \
+    """\n)\nSELECT v."column", v.variance, v.variance > 0 AS kept
+FROM v JOIN roles r ON r."column" = v."column" WHERE r.role = 'numeric'"""

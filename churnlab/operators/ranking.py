@@ -12,6 +12,7 @@ top bits of that hash spread rows evenly over ranges without any cut points.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,21 +82,19 @@ def seeded_split(df: DataFrame, test_size: float, seed: int,
     data. The cut is found from counts of hash prefixes, refined level by
     level until the boundary range is small enough to rank in one task.
     """
-    import math
-
     cols = list(order_cols or df.columns)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     keyed = df.withColumn("__h", h)
-    n = keyed.count()
-    need = math.ceil(test_size * n)
     conds: list[Column] = []       # rows fully inside the test set
-    path: list[int] = []           # prefixes leading to the boundary range
-    remaining = need
+    remaining = None
     scope = F.lit(True)
     level = 0
     while True:
         p = _prefix(F.col("__h"), level)
+        # At most 2^HASH_BITS rows per level.
         counts = sorted(keyed.where(scope).groupBy(p.alias("p")).count().collect())
+        if remaining is None:
+            remaining = math.ceil(test_size * sum(r["count"] for r in counts))
         acc = 0
         boundary, size = None, 0
         for row in counts:
@@ -110,7 +109,6 @@ def seeded_split(df: DataFrame, test_size: float, seed: int,
         conds.append(scope & (p < boundary))
         remaining -= acc
         scope = scope & (p == boundary)
-        path.append(boundary)
         level += 1
         if size <= FINAL_RANK_ROWS or HASH_BITS * (level + 1) > 64:
             break

@@ -102,3 +102,13 @@ def test_correlated_features_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(tables.correlated_features(spark, data_dir),
                      duck_query(data_dir, tables.CORRELATED_FEATURES_SQL), rel=1e-8, abs_tol=1e-8)
+
+
+@pytest.mark.parametrize("job,sql", [(tables.constant_columns, tables.CONSTANT_COLUMNS_SQL),
+                                     (tables.column_roles, tables.COLUMN_ROLES_SQL),
+                                     (tables.variance_filter, tables.VARIANCE_FILTER_SQL)],
+                         ids=["constant_columns", "column_roles", "variance_filter"])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_screens_match_sql(spark, request, job, sql, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(job(spark, data_dir), duck_query(data_dir, sql), rel=1e-8, abs_tol=1e-8)
