@@ -77,17 +77,17 @@ def norm_ppf(p: Column) -> Column:
     return F.when(F.abs(q) <= 0.425, central).otherwise(F.when(q < 0, -tail).otherwise(tail))
 
 
-def _upper_tail(z: pd.Series) -> pd.Series:
-    return z.map(lambda v: None if v is None or v != v else 0.5 * math.erfc(v / math.sqrt(2.0)))
-
-
 def norm_sf(z: Column) -> Column:
     """Upper tail of the standard normal, 1 - Phi(z).
 
     A vectorised Python helper, meant for a few summary values (one per
-    tested column), since Spark has no error function.
+    tested column), since Spark has no error function. It is defined inside
+    this function so that it ships to the workers by value.
     """
-    return pandas_udf(_upper_tail, "double")(z)
+    def upper_tail(v: pd.Series) -> pd.Series:
+        return v.map(lambda x: None if x is None or x != x else 0.5 * math.erfc(x / math.sqrt(2.0)))
+
+    return pandas_udf(upper_tail, "double")(z)
 
 
 def with_dagostino_k2(df: DataFrame, n: str, g1: str, g2: str, k2: str = "k2",
