@@ -103,9 +103,7 @@ CHURN_BY_TENURE_GROUP_SQL = _profile_sql(TENURE_GROUP_SQL_EXPR, "tenure_group")
 
 
 def _with_quantile_bin(df: DataFrame, col: str, q: int, name: str) -> DataFrame:
-    edges = quantiles.quantile_edges(df, col, q)
-    return (df.crossJoin(F.broadcast(edges))
-            .withColumn(name, binning.edge_bin(F.col(col), F.col("edges"))).drop("edges"))
+    return quantiles.quantile_bins(df, col, q, name)
 
 
 def churn_by_balance_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,16 +229,8 @@ FROM k WHERE age_group IS NOT NULL GROUP BY age_group
 
 def balance_groups(df: DataFrame, strategy: str | None = None) -> DataFrame:
     """Add ``balance_group`` (quartile groups, or equal widths when edges repeat) and ``edge_rule``."""
-    qs = quantiles.exact_quantiles(df, ["Balance"], [0.0, 0.25, 0.5, 0.75, 1.0], strategy)
-    q = F.col("Balance")
-    edges = qs.select(
-        F.when(F.size(F.array_distinct(q)) == 5, q)
-        .otherwise(binning.equal_width_edges(q[0], q[4], 4)).alias("__edges"),
-        F.when(F.size(F.array_distinct(q)) == 5, F.lit("quartile"))
-        .otherwise(F.lit("equal_width")).alias("edge_rule"))
-    out = df.crossJoin(F.broadcast(edges))
-    idx = binning.edge_bin(F.col("Balance"), F.col("__edges"))
-    return out.withColumn("balance_group", binning.label_of(idx, presets.BALANCE_GROUP_LABELS)).drop("__edges")
+    return quantiles.quantile_or_equal_width_bins(df, "Balance", presets.BALANCE_GROUP_LABELS,
+                                                  "balance_group", "edge_rule", strategy)
 
 
 BALANCE_GROUPS_SQL_CTE = """

@@ -177,3 +177,40 @@ def quantile_edges(df: DataFrame, col: str, q: int, strategy: str | None = None)
     probs = [k / q for k in range(q + 1)]
     qs = exact_quantiles(df, [col], probs, strategy)
     return qs.select(F.array_distinct(F.col(col)).alias("edges"))
+
+
+def quantile_bins(df: DataFrame, col: str, q: int, out: str, strategy: str | None = None) -> DataFrame:
+    """Add ``out``: zero-based equal-frequency bin of ``col``, repeated edges merged.
+
+    The bin of x is the number of edges strictly below x, minus one, and at
+    least 0; NULL stays NULL. Edges come from a one-row aggregate joined to
+    every row by broadcast.
+    """
+    from churnlab.functions.binning import edge_bin
+
+    edges = quantile_edges(df, col, q, strategy)
+    return df.crossJoin(F.broadcast(edges)).withColumn(out, edge_bin(F.col(col), F.col("edges"))).drop("edges")
+
+
+def quantile_or_equal_width_bins(df: DataFrame, col: str, labels: Sequence[str], out: str,
+                                 rule_col: str | None = None, strategy: str | None = None) -> DataFrame:
+    """Add ``out``: labelled quantile bins, or equal-width bins when quantile edges repeat.
+
+    With k labels the edges are the quantiles at 0, 1/k, ..., 1; if any two
+    are equal, min + j (max - min) / k instead. Intervals are right-closed
+    with the lowest edge included. ``rule_col`` names the rule used.
+    """
+    from churnlab.functions.binning import edge_bin, equal_width_edges, label_of
+
+    k = len(labels)
+    qs = exact_quantiles(df, [col], [j / k for j in range(k + 1)], strategy)
+    q = F.col(col)
+    distinct = F.size(F.array_distinct(q)) == k + 1
+    edges = qs.select(F.when(distinct, q).otherwise(equal_width_edges(q[0], q[k], k)).alias("__edges"),
+                      F.when(distinct, F.lit("quartile" if k == 4 else "quantile"))
+                      .otherwise(F.lit("equal_width")).alias("__rule"))
+    res = df.crossJoin(F.broadcast(edges))
+    res = res.withColumn(out, label_of(edge_bin(F.col(col), F.col("__edges")), labels))
+    if rule_col:
+        res = res.withColumnRenamed("__rule", rule_col)
+    return res.drop("__edges", "__rule")
