@@ -18,10 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.session import bounded_rows
+from churnlab.session import BROADCAST_ROW_LIMIT
 
-# Ranges per group for running sums.
-RANGES = 64
+
+# Rows a single range of a running sum should hold at most (ranges grow with the largest group).
+RANGE_ROWS = 1_000_000
+# Bounds on the number of ranges per group.
+MIN_RANGES, MAX_RANGES = 16, 4096
 # Groups above this number fall back to one window per group.
 MAX_GROUPS = 1000
 # Bits of the row hash used per refinement level of an exact split.
@@ -31,22 +34,31 @@ FINAL_RANK_ROWS = 1_000_000
 
 
 def running_sums(df: DataFrame, by: Sequence[str], order: str, sums: Sequence[str],
-                 descending: bool = False, ranges: int = RANGES) -> DataFrame:
+                 descending: bool = False, ranges: int | None = None) -> DataFrame:
     """Add ``cum_<s>``: the sum of ``s`` over rows of the same ``by`` group
     whose ``order`` value is at or before this row's (ties included).
 
-    ``descending`` sums from the largest ``order`` value down.
+    ``descending`` sums from the largest ``order`` value down. The number of
+    ranges is chosen from the largest group so that a range holds about
+    ``RANGE_ROWS`` rows, unless given.
     """
     spark = df.sparkSession
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs, 1000)
-                               .alias("__cuts"))
-    rows = bounded_rows(cuts, MAX_GROUPS)
-    frame = Window.partitionBy(*by)
-    if rows is None:
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    stats = sizes.agg(F.count(F.lit(1)).alias("groups"), F.max("n").alias("largest")).first()
+    if stats["groups"] > MAX_GROUPS:
+        frame = Window.partitionBy(*by)
         w = (frame.orderBy(F.desc(order) if descending else F.asc(order))
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
         return df.withColumns({f"cum_{s}": F.sum(s).over(w) for s in sums})
+    if ranges is None:
+        ranges = min(MAX_RANGES, max(MIN_RANGES, math.ceil((stats["largest"] or 0) / RANGE_ROWS)))
+    probs = [i / ranges for i in range(1, ranges)]
+    accuracy = max(1000, 10 * ranges)
+    cuts = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs, accuracy)
+                               .alias("__cuts"))
+    # At most MAX_GROUPS rows, as checked above.
+    rows = cuts.collect()
+    frame = Window.partitionBy(*by)
     small = spark.createDataFrame(rows, cuts.schema)
     x = F.col(order)
     bucket = F.size(F.filter("__cuts", lambda c: c < x))
@@ -57,8 +69,9 @@ def running_sums(df: DataFrame, by: Sequence[str], order: str, sums: Sequence[st
     before = frame.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "__b", *[F.coalesce(F.sum(f"__t_{s}").over(before), F.lit(0))
                                           .alias(f"__o_{s}") for s in sums])
-    # At most MAX_GROUPS * ranges rows.
-    offsets = F.broadcast(offsets)
+    if stats["groups"] * ranges <= BROADCAST_ROW_LIMIT:
+        # One row per group and range, a checked bound.
+        offsets = F.broadcast(offsets)
     within = (Window.partitionBy(*by, "__b")
               .orderBy(F.desc(order) if descending else F.asc(order))
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
