@@ -257,20 +257,27 @@ def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200,
                     (density * F.col("n") * (F.col("hi") - F.col("lo")) / hist_bins).alias("scaled")))
 
 
+# Rows read to choose the centres of the pairwise sums.
+CENTRE_ROWS = 10_000
+
+
 def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sums over rows where both columns are non-NULL, for every ordered pair.
 
     Returns (col_a, col_b, n, sx, sy, sxx, syy, sxy) with x = a - centre_a and
-    y = b - centre_b, centres being the column means (from a first, cheap
-    aggregate) so the sums stay well conditioned. Each task reduces its rows
-    to four d x d matrices with NumPy (mask'mask, x'mask, x^2'mask, x'x), and
-    Spark adds the matrices of all tasks; one pass, whatever the row count.
+    y = b - centre_b. Centres are means over a small leading slice of the
+    rows (``CENTRE_ROWS``): any value inside the data keeps the sums well
+    conditioned, and the formulas stay exact whatever the centre. Each task
+    reduces its rows to four d x d matrices with NumPy (mask'mask, x'mask,
+    x^2'mask, x'x), and Spark adds the matrices of all tasks: one pass over
+    the table, whatever its size.
     """
     import numpy as np
     import pandas as pd
 
     d = len(cols)
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    sample = df.limit(CENTRE_ROWS)
+    means = sample.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     centre = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(d)])
 
     def gram(batches):

@@ -18,13 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.session import BROADCAST_ROW_LIMIT
+from churnlab.session import BROADCAST_ROW_LIMIT, bounded_rows
 
 
 # Rows a single range of a running sum should hold at most (ranges grow with the largest group).
 RANGE_ROWS = 1_000_000
 # Bounds on the number of ranges per group.
-MIN_RANGES, MAX_RANGES = 16, 4096
+MIN_RANGES, MAX_RANGES = 64, 4096
 # Groups above this number fall back to one window per group.
 MAX_GROUPS = 1000
 # Bits of the row hash used per refinement level of an exact split.
@@ -43,21 +43,31 @@ def running_sums(df: DataFrame, by: Sequence[str], order: str, sums: Sequence[st
     ``RANGE_ROWS`` rows, unless given.
     """
     spark = df.sparkSession
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    stats = sizes.agg(F.count(F.lit(1)).alias("groups"), F.max("n").alias("largest")).first()
-    if stats["groups"] > MAX_GROUPS:
+
+    def cut_points(k: int) -> DataFrame:
+        probs = [i / k for i in range(1, k)]
+        return df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"),
+                                   F.percentile_approx(F.col(order).cast("double"), probs, max(1000, 10 * k))
+                                   .alias("__cuts"))
+
+    # Sizes and cut points from one aggregate; re-cut only when a group is very large.
+    k = ranges or MIN_RANGES
+    cuts = cut_points(k)
+    rows = bounded_rows(cuts, MAX_GROUPS)
+    if rows is None:
         frame = Window.partitionBy(*by)
         w = (frame.orderBy(F.desc(order) if descending else F.asc(order))
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
         return df.withColumns({f"cum_{s}": F.sum(s).over(w) for s in sums})
-    if ranges is None:
-        ranges = min(MAX_RANGES, max(MIN_RANGES, math.ceil((stats["largest"] or 0) / RANGE_ROWS)))
-    probs = [i / ranges for i in range(1, ranges)]
-    accuracy = max(1000, 10 * ranges)
-    cuts = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs, accuracy)
-                               .alias("__cuts"))
-    # At most MAX_GROUPS rows, as checked above.
-    rows = cuts.collect()
+    largest = max((r["__n"] for r in rows), default=0)
+    if ranges is None and largest > k * RANGE_ROWS:
+        k = min(MAX_RANGES, math.ceil(largest / RANGE_ROWS))
+        cuts = cut_points(k)
+        rows = cuts.collect()
+    ranges = k
+    cuts = cuts.drop("__n")
+    rows = [r[:-2] + (r[-1],) for r in rows]
+    groups = len(rows)
     frame = Window.partitionBy(*by)
     small = spark.createDataFrame(rows, cuts.schema)
     x = F.col(order)
@@ -69,7 +79,7 @@ def running_sums(df: DataFrame, by: Sequence[str], order: str, sums: Sequence[st
     before = frame.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "__b", *[F.coalesce(F.sum(f"__t_{s}").over(before), F.lit(0))
                                           .alias(f"__o_{s}") for s in sums])
-    if stats["groups"] * ranges <= BROADCAST_ROW_LIMIT:
+    if groups * ranges <= BROADCAST_ROW_LIMIT:
         # One row per group and range, a checked bound.
         offsets = F.broadcast(offsets)
     within = (Window.partitionBy(*by, "__b")
