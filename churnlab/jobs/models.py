@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +65,16 @@ def train_models(spark: SparkSession, records: DataFrame, work: str) -> tuple[Da
     """
     data = modeling.prepare(records, work)
     rows, tuned_all, confusions = [], {}, []
+    # The four searches run side by side; each submits its own Spark jobs.
+    data.train.cache()
+    try:
+        with ThreadPoolExecutor(max_workers=len(modeling.FAMILIES)) as pool:
+            futures = {f: pool.submit(modeling.tune, data, f, cache=False) for f in modeling.FAMILIES}
+            searched = {f: fut.result() for f, fut in futures.items()}
+    finally:
+        data.train.unpersist()
     for family in modeling.FAMILIES:
-        tuned = modeling.tune(data, family)
+        tuned = searched[family]
         tuned_all[family] = tuned
         tuned.pipeline.write().overwrite().save(f"{work}/models/{family}")
         test = _test_report(tuned, data)

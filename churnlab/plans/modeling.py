@@ -280,8 +280,13 @@ def predicted_from_score(family: Family, score: F.Column) -> F.Column:
     return F.when(score > 0 if family.margin else score >= 0.5, 1).otherwise(0)
 
 
-def tune(data: PreparedData, family_name: str, seed: int = SEED, parallelism: int = 8) -> TunedModel:
-    """Random search by mean cross-validated recall of class 1, then refit on all training rows."""
+def tune(data: PreparedData, family_name: str, seed: int = SEED, parallelism: int = 8,
+         cache: bool = True) -> TunedModel:
+    """Random search by mean cross-validated recall of class 1, then refit on all training rows.
+
+    With ``cache=False`` the caller keeps ``data.train`` cached (e.g. while
+    several families are tuned at once).
+    """
     fam = FAMILIES[family_name]
     rnd = random.Random(f"{seed}:{family_name}")
     settings = fam.space(rnd)
@@ -293,14 +298,15 @@ def tune(data: PreparedData, family_name: str, seed: int = SEED, parallelism: in
                                                   metricName="recallByLabel", metricLabel=1.0)
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
                         numFolds=FOLDS, foldCol="fold", parallelism=parallelism, seed=seed)
-    train = data.train.cache()
+    train = data.train.cache() if cache else data.train
     try:
         cv_model = cv.fit(train)
         metrics = list(cv_model.avgMetrics)
         best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
         final = est.copy(fam.params(est, settings[best], data.weight_sum)).fit(train)
     finally:
-        train.unpersist()
+        if cache:
+            train.unpersist()
     feats = [f"f_{n}" for n in data.encoder.feature_names()]
     pipeline = PipelineModel(stages=[SQLTransformer(statement=data.encoder.statement()),
                                      VectorAssembler(inputCols=feats, outputCol="features"), final])

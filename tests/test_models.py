@@ -46,3 +46,19 @@ def test_design_matrix(spark, small_dir):
     out = models.model_design_matrix(spark, small_dir)
     assert {"CustomerId", "split", "Exited"} <= set(out.columns)
     assert any(c.startswith("num_") for c in out.columns) and any(c.startswith("cat_") for c in out.columns)
+
+
+def test_train_models_laws(spark, small_dir, tmp_path):
+    from churnlab.sources.tables import customer_records
+    work = str(tmp_path / "train")
+    report, tuned = models.train_models(spark, customer_records(spark, small_dir), work)
+    rows = {r["model"]: r for r in report.collect()}
+    assert set(rows) == set(modeling.FAMILIES)
+    for r in rows.values():
+        for k in ("accuracy", "precision", "recall", "f1", "auc_train", "auc_test"):
+            assert 0 <= r[k] <= 100
+        assert r["recall"] > 0 and r["auc_test"] > 50
+    confusion = spark.read.parquet(f"{work}/confusion").collect()
+    assert len(confusion) == 4
+    from pyspark.ml import PipelineModel
+    PipelineModel.load(f"{work}/models/linear_svm")
