@@ -8,7 +8,7 @@ the whole path from raw rows to scores and can be stored and reused.
 Search follows the project's recipe: a seeded 20% hold-out, balanced class
 weights, ten sampled settings per family, each scored by mean 5-fold
 stratified recall of class 1, and the best refitted on all training rows.
-Translations of the reference's cost parameters to Spark's objectives:
+How the usual cost parameters (C, gamma) map to Spark's objectives:
 
 - logistic regression and linear SVM minimise a weighted mean loss, so
   ``C`` becomes ``regParam = 1 / (C * sum of weights)``; for the SVM the

@@ -31,7 +31,7 @@ def test_dagostino_matches_sql(spark, request, which):
                      duck_query(data_dir, jobs.DAGOSTINO_NORMALITY_SQL), rel=1e-7, abs_tol=1e-9)
 
 
-def swilk_reference(x):
+def swilk_numpy(x):
     """Royston (1995) W and p-value, written directly with NumPy."""
     x = np.sort(np.asarray(x, dtype=float))
     n = len(x)
@@ -63,12 +63,12 @@ def swilk_reference(x):
 
 
 @pytest.mark.parametrize("n,ties", [(7, False), (11, False), (40, True), (3000, True)])
-def test_shapiro_matches_reference(spark, n, ties):
+def test_shapiro_matches_numpy(spark, n, ties):
     rnd = random.Random(n)
     xs = [float(rnd.randint(0, 20)) if ties else rnd.gauss(0, 1) ** 3 for _ in range(n)]
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     r = normality.shapiro_test(df, ["x"]).first()
-    w, p = swilk_reference(xs)
+    w, p = swilk_numpy(xs)
     assert r["n"] == n and r["p_reliable"]
     assert math.isclose(r["w"], w, rel_tol=1e-9)
     assert math.isclose(r["p_value"], p, rel_tol=1e-6, abs_tol=1e-12)
@@ -79,7 +79,7 @@ def test_shapiro_chunks_hot_value(spark, monkeypatch):
     rnd = random.Random(5)
     xs = [0.0] * 400 + [rnd.gauss(10, 2) for _ in range(300)]
     r = normality.shapiro_test(spark.createDataFrame([(x,) for x in xs], "x double"), ["x"]).first()
-    w, _ = swilk_reference(xs)
+    w, _ = swilk_numpy(xs)
     assert math.isclose(r["w"], w, rel_tol=1e-9)
 
 
