@@ -86,15 +86,29 @@ def product_band(n: Column | str = "NumOfProducts") -> Column:
             .when(n >= 3, "3_MoreProducts"))
 
 
-def edge_bin(x: Column | str, edges: Column) -> Column:
-    """Zero-based bin of ``x`` among ascending ``edges``.
+def count_below(x: Column, edges: Column, max_edges: int) -> Column:
+    """Number of elements of ``edges`` strictly below ``x``.
+
+    Written as one comparison per array position (at most ``max_edges``),
+    so it compiles into the generated code; positions past the end of a
+    shorter array are NULL and count as not below.
+    """
+    terms = [F.when(F.try_element_at(edges, F.lit(i + 1)) < x, 1).otherwise(0) for i in range(max_edges)]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
+
+
+def edge_bin(x: Column | str, edges: Column, max_edges: int = 64) -> Column:
+    """Zero-based bin of ``x`` among ascending ``edges`` (at most ``max_edges`` of them).
 
     The bin is the number of edges strictly below ``x``, minus one, and never
     below zero, so the lowest edge falls in bin 0 and each bin is
     right-closed. NULL ``x`` gives NULL.
     """
     x = _col(x)
-    below = F.size(F.filter(edges, lambda e: e < x))
+    below = count_below(x, edges, max_edges)
     return F.when(x.isNotNull(), F.greatest(below - 1, F.lit(0)).cast("int"))
 
 

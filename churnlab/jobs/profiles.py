@@ -270,7 +270,7 @@ def balance_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = quantiles.quantile_edges(df, "Balance", 10)
     return (df.crossJoin(F.broadcast(edges))
             .select(*presets.RECORD_ID, "Balance",
-                    binning.edge_bin(F.col("Balance"), F.col("edges")).alias("balance_bin")))
+                    binning.edge_bin(F.col("Balance"), F.col("edges"), 11).alias("balance_bin")))
 
 
 BALANCE_DECILES_SQL = """

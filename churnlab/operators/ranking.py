@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.functions.binning import count_below
 from churnlab.session import BROADCAST_ROW_LIMIT, bounded_rows
 
 
@@ -25,6 +26,8 @@ from churnlab.session import BROADCAST_ROW_LIMIT, bounded_rows
 RANGE_ROWS = 1_000_000
 # Bounds on the number of ranges per group.
 MIN_RANGES, MAX_RANGES = 64, 4096
+# Up to this many ranges, rows find their range by compiled comparisons.
+UNROLLED_CUTS = 64
 # Groups above this number fall back to one window per group.
 MAX_GROUPS = 1000
 # Bits of the row hash used per refinement level of an exact split.
@@ -71,7 +74,10 @@ def running_sums(df: DataFrame, by: Sequence[str], order: str, sums: Sequence[st
     frame = Window.partitionBy(*by)
     small = spark.createDataFrame(rows, cuts.schema)
     x = F.col(order)
-    bucket = F.size(F.filter("__cuts", lambda c: c < x))
+    if ranges <= UNROLLED_CUTS:
+        bucket = count_below(x, F.col("__cuts"), ranges - 1)
+    else:
+        bucket = F.size(F.filter("__cuts", lambda c: c < x))
     if descending:
         bucket = F.lit(ranges - 1) - bucket
     keyed = df.join(F.broadcast(small), list(by), "left").withColumn("__b", bucket).drop("__cuts")
