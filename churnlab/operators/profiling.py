@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlab.operators.quantiles import exact_quantiles
 
@@ -27,21 +28,63 @@ def long_values(df: DataFrame, cols: Sequence[str], as_text: bool = True,
             .where(F.col("value").isNotNull()))
 
 
+def _distinct_counts(df: DataFrame) -> DataFrame:
+    """(column, distinct non-NULL values) for every column, compared exactly.
+
+    Columns are unpivoted into (column, value) pairs per type family
+    (integers as bigint, floating point as double, timestamps as
+    microseconds, everything else as text), made distinct and counted.
+    This shuffles only distinct pairs, unlike one ``count(DISTINCT)`` per
+    column, which copies every row once per column.
+    """
+    families: dict[str, list] = {"bigint": [], "double": [], "string": []}
+    for f in df.schema.fields:
+        t = f.dataType
+        if isinstance(t, T.IntegralType):
+            families["bigint"].append((f.name, F.col(f.name).cast("bigint")))
+        elif isinstance(t, (T.DoubleType, T.FloatType)):
+            families["double"].append((f.name, F.col(f.name).cast("double")))
+        elif isinstance(t, T.TimestampType):
+            families["bigint"].append((f.name, F.unix_micros(F.col(f.name))))
+        else:
+            families["string"].append((f.name, F.col(f.name).cast("string")))
+    parts = []
+    for cols in families.values():
+        if not cols:
+            continue
+        names = [n for n, _ in cols]
+        wide = df.select(*[e.alias(n) for n, e in cols])
+        parts.append(wide.unpivot([], names, "column", "value").where(F.col("value").isNotNull())
+                     .distinct().groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def column_metadata(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Per column: SQL type, distinct non-NULL values, NULL count and NULL %."""
     cols = df.columns
-    distinct = F.approx_count_distinct if approximate else F.count_distinct
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     row = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)],
                  *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    structs = [F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("data_type"),
-                        F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                        F.col(f"n{i}").cast("bigint").alias("nulls"),
-                        F.round(F.try_divide(F.col(f"n{i}") * 100.0, F.col("__rows")), 2)
-                        .alias("null_pct"))
-               for i, c in enumerate(cols)]
-    return row.select(F.inline(F.array(*structs)))
+    nulls = row.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("data_type"),
+                 F.col(f"n{i}").cast("bigint").alias("nulls"),
+                 F.round(F.try_divide(F.col(f"n{i}") * 100.0, F.col("__rows")), 2).alias("null_pct"))
+        for i, c in enumerate(cols)])))
+    if approximate:
+        d = df.agg(*[F.approx_count_distinct(c).alias(f"d{i}") for i, c in enumerate(cols)])
+        distinct = d.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.col(f"d{i}").alias("distinct_values"))
+            for i, c in enumerate(cols)])))
+    else:
+        distinct = _distinct_counts(df)
+    # One row per column on each side.
+    out = nulls.join(F.broadcast(distinct), "column", "left")
+    return out.select("column", "data_type",
+                      F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+                      "nulls", "null_pct")
 
 
 def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

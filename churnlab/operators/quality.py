@@ -113,8 +113,9 @@ def failed_rules(not_null: Sequence[str] = presets.NOT_NULL_COLUMNS,
     """Array of the rule names a row breaks, in rule order; empty when valid."""
     named = [(f"{c} is null", F.col(c).isNull()) for c in not_null]
     named += [(f"{c} {r}", rule_predicate(c, r)) for c, r in numeric]
-    arr = F.array(*[F.when(cond, F.lit(name)) for name, cond in named])
-    return F.filter(arr, lambda x: x.isNotNull())
+    empty = F.array().cast("array<string>")
+    # Concatenated one-element arrays compile into generated code, unlike a lambda filter.
+    return F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in named])
 
 
 def any_rule_broken(numeric: Sequence[tuple[str, str]] = presets.NUMERIC_RULES) -> Column:
