@@ -33,13 +33,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/churnlab/{name}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the shared root."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> list | None:
     """Collect ``df`` if it has at most ``limit`` rows, else return None.
 

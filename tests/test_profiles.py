@@ -96,3 +96,20 @@ def test_density_matches_numpy(spark, small_dir):
         d = np.exp(-((x - vals) ** 2) / (2 * h * h)).sum() / (n * h * math.sqrt(2 * math.pi))
         assert math.isclose(out[("Age", k)]["density"], d, rel_tol=1e-9, abs_tol=1e-15)
         assert math.isclose(out[("Age", k)]["scaled"], d * n * (hi - lo) / 30, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_odd_rows_sample_and_examples(spark, odd_dir):
+    from churnlab.sources.tables import customer_records
+    src = customer_records(spark, odd_dir)
+    sample = profiles.sample_customers(spark, odd_dir)
+    assert sample.count() == 1000 and sample.exceptAll(src).count() == 0
+    got = profiles.example_per_value(spark, odd_dir)
+    ident = ["source_file", "RowNumber", "CustomerId"]
+    # Set difference compares NULL identities as equal, unlike a join.
+    assert got.select(*ident).subtract(src.select(*ident)).count() == 0
+
+
+def test_density_odd_rows(spark, odd_dir):
+    rows = profiles.density_curve(spark, odd_dir).collect()
+    assert len(rows) == 4 * 200
+    assert all(r["density"] >= 0 for r in rows)
