@@ -15,7 +15,8 @@ from churnlab.operators import evaluation, preparation, ranking
 from churnlab.plans import modeling
 from churnlab.session import new_work_dir
 from churnlab.sources import files
-from churnlab.sources.tables import customer_records
+from churnlab.sources import storage
+from churnlab.sources.tables import customer_records, table_path
 
 
 def _test_report(tuned: modeling.TunedModel, data: modeling.PreparedData) -> DataFrame:
@@ -93,10 +94,28 @@ def train_models(spark: SparkSession, records: DataFrame, work: str) -> tuple[Da
     return spark.createDataFrame(rows, schema), tuned_all
 
 
+# Trained families per (application, input signature): scoring right after
+# training in the same application reuses the stored models.
+_TRAINED: dict[tuple, tuple[DataFrame, dict]] = {}
+
+
+def trained_families(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """Comparison and tuned models of the four families over the records in ``data_dir``.
+
+    Training runs once per Spark application and unchanged input files; the
+    models and confusion matrices are stored under the shared folder.
+    """
+    key = (spark.sparkContext.applicationId, data_dir,
+           storage.signature(spark, table_path(data_dir, "customer_records")))
+    if key not in _TRAINED:
+        report, tuned = train_models(spark, customer_records(spark, data_dir), new_work_dir(spark, "train"))
+        _TRAINED[key] = (spark.createDataFrame(report.collect(), report.schema), tuned)
+    return _TRAINED[key]
+
+
 def train_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune four class-balanced families by cross-validated recall and compare them on held-out rows."""
-    report, _ = train_models(spark, customer_records(spark, data_dir), new_work_dir(spark, "train"))
-    return report
+    return trained_families(spark, data_dir)[0]
 
 
 def score_current_customers(spark: SparkSession, data_dir: str,
@@ -104,7 +123,7 @@ def score_current_customers(spark: SparkSession, data_dir: str,
     """Score every current customer with the family of highest test recall; written as a dated table."""
     records = customer_records(spark, data_dir)
     work = new_work_dir(spark, "scoring")
-    report, tuned_all = train_models(spark, records, work)
+    report, tuned_all = trained_families(spark, data_dir)
     best = max(report.collect(), key=lambda r: (r["recall"], r["model"]))["model"]
     tuned = tuned_all[best]
     fam = modeling.FAMILIES[best]

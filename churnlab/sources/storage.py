@@ -32,3 +32,19 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def signature(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of every file under ``path``.
+
+    Two equal signatures mean the input files were not changed in between.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ()
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))

@@ -62,3 +62,20 @@ def test_train_models_laws(spark, small_dir, tmp_path):
     assert len(confusion) == 4
     from pyspark.ml import PipelineModel
     PipelineModel.load(f"{work}/models/linear_svm")
+
+
+def test_score_current_customers_laws(spark, small_dir):
+    from churnlab.jobs.current import current_customers
+    from churnlab.operators import evaluation
+    scores = models.score_current_customers(spark, small_dir)
+    rows = scores.collect()
+    assert rows and len({r["CustomerId"] for r in rows}) == len(rows)
+    assert 19999999999 not in {r["CustomerId"] for r in rows}
+    report = models.train_churn_models(spark, small_dir).collect()
+    best = max(report, key=lambda r: (r["recall"], r["model"]))["model"]
+    margin = best == "linear_svm"
+    for r in rows:
+        assert r["predicted"] == (1 if (r["score"] > 0 if margin else r["score"] >= 0.5) else 0)
+    labelled = scores.join(current_customers(customer_records(spark, small_dir)).select("CustomerId", "Exited"),
+                           "CustomerId")
+    assert evaluation.roc_auc(labelled, [], label="Exited").first()["auc"] > 50
