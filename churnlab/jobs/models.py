@@ -25,10 +25,16 @@ def _test_report(tuned: modeling.TunedModel, data: modeling.PreparedData) -> Dat
 
 
 def _tune_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    work = new_work_dir(spark, f"tune_{family}")
-    data = modeling.prepare(customer_records(spark, data_dir), work)
-    tuned = modeling.tune(data, family)
-    tuned.pipeline.write().overwrite().save(f"{work}/model")
+    known = _TRAINED.get(_training_key(spark, data_dir))
+    if known is not None:
+        # The same split, seed and search space were already run for all families.
+        _, tuned_all, data = known
+        tuned = tuned_all[family]
+    else:
+        work = new_work_dir(spark, f"tune_{family}")
+        data = modeling.prepare(customer_records(spark, data_dir), work)
+        tuned = modeling.tune(data, family)
+        tuned.pipeline.write().overwrite().save(f"{work}/model")
     test = _test_report(tuned, data)
     rec = evaluation.classification_metrics(test, [], label="Exited", places=None).select("recall")
     auc = evaluation.roc_auc(test, [], label="Exited").select("auc")
@@ -58,7 +64,7 @@ def tune_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tune_job(spark, data_dir, "linear_svm")
 
 
-def train_models(spark: SparkSession, records: DataFrame, work: str) -> tuple[DataFrame, dict]:
+def train_models(spark: SparkSession, records: DataFrame, work: str) -> tuple[DataFrame, dict, modeling.PreparedData]:
     """Tune all four families on one split; returns the comparison and the tuned models.
 
     Fitted pipelines are stored under ``work/models/<family>`` and the
@@ -91,12 +97,17 @@ def train_models(spark: SparkSession, records: DataFrame, work: str) -> tuple[Da
         .write.mode("overwrite").parquet(f"{work}/confusion")
     schema = ("model string, best_params string, accuracy double, precision double, recall double, "
               "f1 double, auc_train double, auc_test double")
-    return spark.createDataFrame(rows, schema), tuned_all
+    return spark.createDataFrame(rows, schema), tuned_all, data
 
 
 # Trained families per (application, input signature): scoring right after
 # training in the same application reuses the stored models.
-_TRAINED: dict[tuple, tuple[DataFrame, dict]] = {}
+_TRAINED: dict[tuple, tuple[DataFrame, dict, modeling.PreparedData]] = {}
+
+
+def _training_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, data_dir,
+            storage.signature(spark, table_path(data_dir, "customer_records")))
 
 
 def trained_families(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
@@ -105,12 +116,12 @@ def trained_families(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dic
     Training runs once per Spark application and unchanged input files; the
     models and confusion matrices are stored under the shared folder.
     """
-    key = (spark.sparkContext.applicationId, data_dir,
-           storage.signature(spark, table_path(data_dir, "customer_records")))
+    key = _training_key(spark, data_dir)
     if key not in _TRAINED:
-        report, tuned = train_models(spark, customer_records(spark, data_dir), new_work_dir(spark, "train"))
-        _TRAINED[key] = (spark.createDataFrame(report.collect(), report.schema), tuned)
-    return _TRAINED[key]
+        report, tuned, data = train_models(spark, customer_records(spark, data_dir), new_work_dir(spark, "train"))
+        _TRAINED[key] = (spark.createDataFrame(report.collect(), report.schema), tuned, data)
+    report, tuned, _ = _TRAINED[key]
+    return report, tuned
 
 
 def train_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def test_design_matrix(spark, small_dir):
 def test_train_models_laws(spark, small_dir, tmp_path):
     from churnlab.sources.tables import customer_records
     work = str(tmp_path / "train")
-    report, tuned = models.train_models(spark, customer_records(spark, small_dir), work)
+    report, tuned, _ = models.train_models(spark, customer_records(spark, small_dir), work)
     rows = {r["model"]: r for r in report.collect()}
     assert set(rows) == set(modeling.FAMILIES)
     for r in rows.values():
