@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from churnlab import presets
 from churnlab.functions import binning
-from churnlab.jobs.segments import _with_quantile_bin
-from churnlab.operators import normality, profiling, segments
+from churnlab.operators import normality, profiling, quantiles, segments
 from churnlab.sources.tables import customer_records
 
 REPORT_SCHEMA = "section string, segment string, metric string, value double"
@@ -57,7 +56,7 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for section, name, key in keyed:
         parts.append(to_long(segments.segment_profile(df, key, name, share=False),
                              f"churn_by_{section}", name, PROFILE))
-    deciles = _with_quantile_bin(df, "Balance", 10, "balance_bin")
+    deciles = quantiles.quantile_bins(df, "Balance", 10, "balance_bin")
     parts.append(to_long(segments.segment_profile(deciles, "balance_bin", share=False),
                          "churn_by_balance_decile", "balance_bin", PROFILE))
     parts.append(to_long(profiling.describe_numeric(df, presets.NUMERIC_PROFILE_COLUMNS), "describe_numeric",

@@ -16,15 +16,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must write intermediate or durable tables put them under this
     folder, which on a cluster is shared storage visible to every executor.
+    Without that setting they use a folder under the session's warehouse
+    directory (``spark.sql.warehouse.dir``), which is shared storage too on
+    a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running jobs that write tables"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_churnlab_work"
     return root.rstrip("/")
 
 
