@@ -79,7 +79,7 @@ REFINED_SQL_CTE = ABT_SQL_CTE + """, q AS (
          is_high_credit_score, is_senior_new_customer, avg_salary_by_geography,
          customer_count_by_geography, is_zero_balance, is_multi_product_customer, is_active_with_card,
          Exited, processing_date,
-         2.0 * NumOfProducts + 0.5 * Tenure + 3.0 * IsActiveMember AS relationship_strength,
+         2.0::DOUBLE * NumOfProducts + 0.5::DOUBLE * Tenure + 3.0::DOUBLE * IsActiveMember AS relationship_strength,
          (2 * IsActiveMember + NumOfProducts + HasCrCard)::INTEGER AS engagement_index,
          CASE WHEN IsActiveMember = 0 AND Balance > 0 THEN 1 ELSE 0 END::INTEGER AS inactivity_risk_flag,
          CASE WHEN Balance > b75 THEN 1 ELSE 0 END::INTEGER AS high_value_customer,

@@ -246,8 +246,9 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30,
     counts = binned.groupBy("column", "bin", *keep).agg(F.count(F.lit(1)).alias("n"))
     grid = ranges.select("column", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     if by:
+        by_type = df.schema[by].dataType
         grid = grid.crossJoin(F.broadcast(
-            df.sparkSession.createDataFrame([(v,) for v in by_values], [by])))
+            df.sparkSession.createDataFrame([(v,) for v in by_values], T.StructType([T.StructField(by, by_type)]))))
     out = grid.join(counts, ["column", "bin", *keep], "left").select(
         "column", "bin",
         (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
