@@ -190,7 +190,7 @@ def quantile_bins(df: DataFrame, col: str, q: int, out: str, strategy: str | Non
 
     edges = quantile_edges(df, col, q, strategy)
     return (df.crossJoin(F.broadcast(edges))
-            .withColumn(out, edge_bin(F.col(col), F.col("edges"), q + 1)).drop("edges"))
+            .withColumn(out, edge_bin(F.col(col), F.col("edges"))).drop("edges"))
 
 
 def quantile_or_equal_width_bins(df: DataFrame, col: str, labels: Sequence[str], out: str,
@@ -211,7 +211,7 @@ def quantile_or_equal_width_bins(df: DataFrame, col: str, labels: Sequence[str],
                       F.when(distinct, F.lit("quartile" if k == 4 else "quantile"))
                       .otherwise(F.lit("equal_width")).alias("__rule"))
     res = df.crossJoin(F.broadcast(edges))
-    res = res.withColumn(out, label_of(edge_bin(F.col(col), F.col("__edges"), k + 1), labels))
+    res = res.withColumn(out, label_of(edge_bin(F.col(col), F.col("__edges")), labels))
     if rule_col:
         res = res.withColumnRenamed("__rule", rule_col)
     return res.drop("__edges", "__rule")
