@@ -138,10 +138,21 @@ def _prune(pairs: DataFrame, classes: DataFrame, needed: list[tuple[int, int]])
     return map_batches(rows, "a long, b long", lambda: test)
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Keep pairs whose full shingle sets reach the threshold."""
-    pairs = stored(pairs, "candidates")
-    wanted = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
+def _shingle_table(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full shingle sets of the texts with the wanted ids, and of few others.
+
+    Moving every text to join it with the wanted ids would cost more than all
+    other steps. Instead the ids' hashes are marked in a bitmap of fixed size
+    (4 MB), which is small enough to send everywhere, and texts are filtered by
+    it where they are read.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(1 << 25))
+    marks = (wanted.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits")))
+    place = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    is_marked = (F.bitmap_bucket_number(spot) == F.col("part")) & (F.floor(byte / F.pow(F.lit(2.0), place % 8)) % 2 == 1)
+    rows = texts.join(F.broadcast(marks), is_marked, "left_semi")
 
     def sets(batch):
         data, offsets = utf8(batch.column(1))
@@ -151,26 +162,35 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             found += [x.tobytes() for x in shingle_sets(data[part[0]:part[-1]], part - part[0])]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
 
-    full = stored(map_batches(texts.join(wanted, "id", "left_semi"), "id long, shingles binary", lambda: sets), "shingles")
-    rows = pairs.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
+    return stored(map_batches(rows, "id long, shingles binary", lambda: sets), "shingles")
+
+
+def _overlap(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= percent * (len(left) + len(right) - common)
+
+
+def _confirm(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Keep pairs whose full shingle sets reach the threshold."""
+    rows = pairs.join(shingles.toDF("a", "sa"), "a").join(shingles.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
 
     def test(batch):
-        kept = []
-        for left, right in zip(batch.column(2), batch.column(3)):
-            left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-            common = len(np.intersect1d(left, right, assume_unique=True))
-            kept.append(100 * common >= percent * (len(left) + len(right) - common))
+        kept = [_overlap(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent)
+                for pair in zip(batch.column(2), batch.column(3))]
         return batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return map_batches(rows, "a long, b long", lambda: test)
 
 
-def _across_groups(buckets: DataFrame, classes: DataFrame, groups: DataFrame, needed: list[tuple[int, int]]) -> DataFrame:
-    """Likely pairs between different groups that share a bucket.
+def _across_groups(buckets: DataFrame, classes: DataFrame, groups: DataFrame, shingles: DataFrame,
+                   needed: list[tuple[int, int]], percent: int) -> DataFrame:
+    """Links between different groups that share a bucket.
 
     Members outside a bucket's largest group are compared with all members,
     in blocks: the smaller groups are cut into ``i`` blocks and the whole
-    bucket into ``j``, and each pair of blocks is one unit of work.
+    bucket into ``j``, and each pair of blocks is one unit of work. A pair is
+    compared in the first band it shares, and a member needs one confirmed link
+    to each other group of a block, not all of them.
     """
     member = (buckets.join(groups.toDF("id", "component"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
@@ -186,10 +206,26 @@ def _across_groups(buckets: DataFrame, classes: DataFrame, groups: DataFrame, ne
                     F.lit(0).alias("side"), "id", "component"))
     right = rows.select("key", F.explode(F.sequence(F.lit(0), F.col("i") - 1)).alias("i"), F.pmod(spot, "j").alias("j"),
                         F.lit(1).alias("side"), "id", "component")
-    blocks = (left.union(right).withColumn("block", F.xxhash64("key", "i", "j")).select("block", "side", "id", "component")
-              .join(classes.select("id", "signature"), "id")
+    blocks = (left.union(right).withColumn("block", F.xxhash64("key", "i", "j"))
+              .join(classes.select("id", "signature", "keys"), "id").join(shingles, "id")
               .repartition("block").sortWithinPartitions("block", "side")
-              .select("block", "side", "id", "component", "signature"))
+              .select("block", "side", "key", "id", "component", "signature", "keys", "shingles"))
+
+    def links(table: pa.Table):
+        side, key, ids, group = (table[n].to_numpy() for n in ("side", "key", "id", "component"))
+        signatures = _matrix(table["signature"].combine_chunks())
+        keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].combine_chunks()]
+        middle = int(np.searchsorted(side, 1))
+        for x in range(middle):
+            other = middle + np.flatnonzero(group[middle:] != group[x])
+            first = keys[other, (keys[other] == keys[x]).argmax(axis=1)]
+            other = other[first == key[x]]
+            linked = set()
+            for y in other[_alike(np.broadcast_to(signatures[x], (len(other), BANDS * ROWS)), signatures[other], needed)]:
+                if group[y] not in linked and _overlap(sets[x], sets[y], percent):
+                    linked.add(group[y])
+                    yield min(ids[x], ids[y]), max(ids[x], ids[y])
 
     def compare(batches):
         rest = None
@@ -197,24 +233,15 @@ def _across_groups(buckets: DataFrame, classes: DataFrame, groups: DataFrame, ne
             parts = [x for x in (rest, batch) if x is not None]
             if not parts:
                 continue
-            table = pa.Table.from_batches(parts).combine_chunks()
+            table = pa.Table.from_batches(parts)
             key = table["block"].to_numpy()
             cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
             if batch is not None:  # the last block may go on in the next batch
-                rest = table.slice(cuts[-2]).to_batches()[0]
+                rest = table.slice(cuts[-2]).combine_chunks().to_batches()[0]
                 cuts.pop()
-            found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            if len(cuts) > 1:
-                side, ids, group = (table[n].to_numpy() for n in ("side", "id", "component"))
-                signatures = _matrix(table["signature"].slice(0, cuts[-1]).combine_chunks())
-                for top, bottom in zip(cuts[:-1], cuts[1:]):
-                    middle = top + int(np.searchsorted(side[top:bottom], 1))
-                    for x in range(top, middle):
-                        other = middle + np.flatnonzero(group[middle:bottom] != group[x])
-                        kept = other[_alike(np.broadcast_to(signatures[x], (len(other), BANDS * ROWS)), signatures[other], needed)]
-                        found_a.append(np.minimum(ids[x], ids[kept]))
-                        found_b.append(np.maximum(ids[x], ids[kept]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found_a)), pa.array(np.concatenate(found_b))], ["a", "b"])
+            found = [pair for a, b in zip(cuts[:-1], cuts[1:]) for pair in links(table.slice(a, b - a))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"])
 
     return blocks.mapInArrow(compare, "a long, b long").distinct()
 
@@ -248,11 +275,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
               .filter("n > 1"))
     buckets = stored(buckets.join(shared, "key").select("key", "id", "n", F.col("hub.id").alias("hub")), "buckets")
     needed = fewest_agreements(percent / 100, miss)
-    stars = (buckets.filter("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    links = stored(_confirm(_prune(stars, classes, needed), texts, percent), "links")
+    stars = buckets.filter("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    pairs = stored(_prune(stars, classes, needed), "pairs")
+    crowded = buckets.filter("n > 2").select("key", "id")
+    shingles = _shingle_table(texts, pairs.select("a").union(pairs.select("b")).union(crowded.select("id")).toDF("id"))
+    links = stored(_confirm(pairs, shingles, percent), "links")
     groups = stored(connected_components(links), "groups")
-    more = _across_groups(buckets.filter("n > 2").select("key", "id"), classes, groups, needed)
-    more = _confirm(more.join(stars, ["a", "b"], "left_anti"), texts, percent)
+    more = _across_groups(crowded, classes, groups, shingles, needed, percent)
     groups = stored(connected_components(links.union(more)), "groups")
     of_class = (classes.select(*same, "id").join(groups.toDF("id", "component"), "id", "left")
                 .select(*same, F.coalesce("component", "id").alias("component_id")))
