@@ -56,6 +56,34 @@ COUNT_BY_CLASS_SQL = _union([
 FROM customer_records WHERE "{c}" IS NOT NULL GROUP BY 2, 3""" for c in presets.CATEGORY_COLUMNS])
 
 
+BAND_COLUMNS = ["credit_band", "age_band", "has_balance", "product_band"]
+
+
+def band_counts_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leavers and stayers in each credit, age, balance and product band of the models."""
+    records = customer_records(spark, data_dir)
+    banded = records.select("Exited", *[getattr(binning, c)().alias(c) for c in BAND_COLUMNS])
+    return (profiling.value_counts(banded, BAND_COLUMNS, by=["Exited"])
+            .select("column", F.col("value").alias("band"), "Exited", "n"))
+
+
+BAND_COUNTS_BY_CLASS_SQL = """
+WITH banded AS (
+  SELECT Exited,
+         CASE WHEN CreditScore <= 0 THEN NULL WHEN CreditScore <= 301 THEN 'very_low' WHEN CreditScore <= 501 THEN 'low'
+              WHEN CreditScore <= 701 THEN 'good' WHEN CreditScore > 701 THEN 'excellent' END AS credit_band,
+         CASE WHEN Age <= 17 THEN NULL WHEN Age <= 25 THEN '18_24' WHEN Age <= 35 THEN '25_34' WHEN Age <= 45 THEN '35_44'
+              WHEN Age <= 55 THEN '45_54' WHEN Age <= 65 THEN '55_64' WHEN Age > 65 THEN '65_More' END AS age_band,
+         CASE WHEN Balance > 0 THEN '1' ELSE '0' END AS has_balance,
+         CASE WHEN NumOfProducts = 1 THEN '1_Product' WHEN NumOfProducts = 2 THEN '2_Products'
+              WHEN NumOfProducts >= 3 THEN '3_MoreProducts' END AS product_band
+  FROM customer_records)
+SELECT "column", band, Exited, COUNT(*)::BIGINT AS n
+FROM (UNPIVOT banded ON credit_band, age_band, has_balance, product_band INTO NAME "column" VALUE band)
+GROUP BY ALL
+"""
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean, sample std, min, quartiles and max of each numeric column."""
     return profiling.describe_numeric(customer_records(spark, data_dir), presets.NUMERIC_PROFILE_COLUMNS)
@@ -136,13 +164,13 @@ def _histogram_sql(c: str, by_class: bool) -> str:
     cls_col = ", Exited" if by_class else ""
     cls_join = " AND h.Exited = g.Exited" if by_class else ""
     cls_sel = ", g.Exited" if by_class else ""
-    return f"""SELECT '{c}' AS "column", g.bin::INTEGER AS bin, lo + (g.bin - 1) * (hi - lo) / 30 AS lower,
-       lo + g.bin * (hi - lo) / 30 AS upper{cls_sel}, COALESCE(h.n, 0)::BIGINT AS n
-FROM (SELECT lo, hi, b.bin{cls_col} FROM
+    return f"""SELECT '{c}' AS "column", g.bin::INTEGER AS bin, g.lower, g.upper{cls_sel},
+       COALESCE(h.n, 0)::BIGINT AS n
+FROM (SELECT lo + (b.bin - 1) * ((hi - lo) / 30) AS lower, lo + b.bin * ((hi - lo) / 30) AS upper, b.bin{cls_col} FROM
         (SELECT MIN("{c}")::DOUBLE AS lo, MAX("{c}")::DOUBLE AS hi FROM customer_records) r,
         range(1, 31) AS b(bin){cls_grid} WHERE lo IS NOT NULL) g
 LEFT JOIN (
-  SELECT CASE WHEN hi = lo THEN 1 ELSE LEAST(FLOOR((x - lo) / ((hi - lo) / 30)) + 1, 30) END AS bin{cls_col},
+  SELECT (CASE WHEN hi = lo THEN 1 ELSE LEAST(len(list_filter(range(0, 30), lambda k: x >= lo + k * ((hi - lo) / 30))), 30) END) AS bin{cls_col},
          COUNT(*) AS n
   FROM (SELECT "{c}"::DOUBLE AS x{cls_col} FROM customer_records WHERE "{c}" IS NOT NULL),
        (SELECT MIN("{c}")::DOUBLE AS lo, MAX("{c}")::DOUBLE AS hi FROM customer_records)

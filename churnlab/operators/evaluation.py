@@ -89,6 +89,6 @@ def roc_auc(df: DataFrame, by: Sequence[str], label: str = "label", score: str =
         F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") * 0.5)).alias("__above"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0),
-                 100.0 * (1.0 - F.col("__above") / (F.col("P") * F.col("N"))))
+                 100.0 * (1.0 - F.col("__above") / (F.col("P").cast("double") * F.col("N"))))
     out = part.select(*keys, auc.alias("auc"))
     return out.drop("__all") if not by else out

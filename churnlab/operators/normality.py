@@ -36,7 +36,8 @@ def dagostino_test(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = row.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"{c}.n").alias("n"), F.col(f"{c}.g1").alias("skewness"),
                  F.col(f"{c}.g2").alias("kurtosis"), F.col(f"{c}.m2").alias("m2")) for c in cols])))
-    tested = with_dagostino_k2(long, "n", "skewness", "kurtosis", "__k2", "__p")
+    # The transforms need 8 values; shorter columns are computed as if they had them, and left NULL below.
+    tested = with_dagostino_k2(long.withColumn("__long_n", F.greatest("n", F.lit(8))), "__long_n", "skewness", "kurtosis", "__k2", "__p")
     ok = (F.col("n") >= 8) & (F.col("m2") > 0)
     return tested.select("column", F.col("n").cast("bigint").alias("n"),
                          F.when(F.col("m2") > 0, F.col("skewness")).alias("skewness"),
@@ -104,12 +105,13 @@ def shapiro_test(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     big = c("n") > 5
     half = math.sqrt(0.5)
     steps = [
-        ("u", 1.0 / F.sqrt(c("nd"))),
-        ("an", _poly(C1, c("u")) + c("mn") / F.sqrt(c("smm"))),
-        ("an1b", _poly(C2, c("u")) + c("mn1") / F.sqrt(c("smm"))),
-        ("fac", F.when(big, F.sqrt((c("smm") - 2 * c("mn") * c("mn") - 2 * c("mn1") * c("mn1"))
-                                   / (1 - 2 * c("an") * c("an") - 2 * c("an1b") * c("an1b"))))
-         .otherwise(F.sqrt((c("smm") - 2 * c("mn") * c("mn")) / (1 - 2 * c("an") * c("an"))))),
+        ("u", F.try_divide(F.lit(1.0), F.sqrt(c("nd")))),
+        ("an", _poly(C1, c("u")) + F.try_divide(c("mn"), F.sqrt(c("smm")))),
+        ("an1b", _poly(C2, c("u")) + F.try_divide(c("mn1"), F.sqrt(c("smm")))),
+        ("fac", F.when(big, F.sqrt(F.try_divide(
+            c("smm") - 2 * c("mn") * c("mn") - 2 * c("mn1") * c("mn1"),
+            1 - 2 * c("an") * c("an") - 2 * c("an1b") * c("an1b"))))
+         .otherwise(F.sqrt(F.try_divide(c("smm") - 2 * c("mn") * c("mn"), 1 - 2 * c("an") * c("an"))))),
         ("an1", F.when(big, c("an1b")).otherwise(F.try_divide(c("mn1"), c("fac")))),
         # Sum of a_i x_(i): regular coefficients m_i / fac, with the two extreme pairs replaced.
         ("sax", F.try_divide(c("smx") - c("mn") * (c("xn") - c("x1")) - c("mn1") * (c("xn1") - c("x2")),

@@ -239,10 +239,13 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30,
     keep = [by] if by else []
     values = long_values(df, cols, as_text=False, keep=keep)
     width = (F.col("hi") - F.col("lo")) / bins
+    # Division may round an edge value into the bin below; the published edges decide.
+    near = F.floor((F.col("value") - F.col("lo")) / width)
+    exact = (near + F.when(F.col("value") >= F.col("lo") + (near + 1) * width, 2)
+             .when(F.col("value") < F.col("lo") + near * width, 0).otherwise(1))
     binned = (values.join(F.broadcast(ranges), "column")
-              .select("column", *keep, F.when(F.col("hi") == F.col("lo"), 1).otherwise(
-                  F.least(F.floor((F.col("value") - F.col("lo")) / width) + 1, F.lit(bins)))
-                  .cast("int").alias("bin")))
+              .select("column", *keep, F.when(F.col("hi") == F.col("lo"), 1).otherwise(F.least(exact, F.lit(bins)))
+                      .cast("int").alias("bin")))
     counts = binned.groupBy("column", "bin", *keep).agg(F.count(F.lit(1)).alias("n"))
     grid = ranges.select("column", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     if by:
@@ -257,71 +260,62 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30,
     return out
 
 
-def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200,
-                  hist_bins: int = 30, cutoff: float = 10.0) -> DataFrame:
+def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200, hist_bins: int = 30) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max.
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule, s the sample standard
     deviation). ``scaled`` is the density times ``n * (hi - lo) / hist_bins``,
-    the height of a histogram with ``hist_bins`` bins. Values are first
-    collapsed to (value, count) pairs, and each pair only feeds the grid
-    points within ``cutoff`` bandwidths, where the kernel is above e^-50.
-    Columns with fewer than two values or no spread give no rows.
+    the height of a histogram with ``hist_bins`` bins. Every value feeds every
+    grid point: each task sums its own values' kernels with NumPy, and the
+    tasks' sums are added up. Columns with fewer than two values or no spread
+    give no rows.
     """
-    stats = df.agg(*[F.struct(F.count(c).alias("n"), F.min(F.col(c).cast("double")).alias("lo"),
-                              F.max(F.col(c).cast("double")).alias("hi"),
-                              F.stddev_samp(F.col(c).cast("double")).alias("s")).alias(c)
-                     for c in cols])
-    stats = stats.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"{c}.n").alias("n"), F.col(f"{c}.lo").alias("lo"),
-                 F.col(f"{c}.hi").alias("hi"), F.col(f"{c}.s").alias("s")) for c in cols])))
-    stats = (stats.where((F.col("n") >= 2) & (F.col("s") > 0))
-             .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
-             .withColumn("step", (F.col("hi") - F.col("lo")) / (points - 1)))
-    pairs = (long_values(df, cols, as_text=False).groupBy("column", "value")
-             .agg(F.count(F.lit(1)).alias("w")))
-    reach = cutoff * F.col("h")
-    k0 = F.greatest(F.ceil((F.col("value") - reach - F.col("lo")) / F.col("step")), F.lit(0))
-    k1 = F.least(F.floor((F.col("value") + reach - F.col("lo")) / F.col("step")), F.lit(points - 1))
-    grid_x = F.col("lo") + F.col("k") * F.col("step")
-    contrib = (pairs.join(F.broadcast(stats), "column")
-               .select("column", "value", "w", "h", "lo", "step",
-                       F.explode(F.sequence(k0.cast("int"), k1.cast("int"))).alias("k"))
-               .select("column", "k",
-                       (F.col("w") * F.exp(-F.pow(grid_x - F.col("value"), 2)
-                                           / (2 * F.col("h") * F.col("h")))).alias("e")))
-    sums = contrib.groupBy("column", "k").agg(F.sum("e").alias("e"))
-    grid = stats.select("column", "n", "lo", "hi", "h", "step",
-                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-    density = F.coalesce(F.col("e"), F.lit(0.0)) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))
-    return (grid.join(sums, ["column", "k"], "left")
-            .select("column", F.col("k").cast("int").alias("k"),
-                    (F.col("lo") + F.col("k") * F.col("step")).alias("x"),
-                    density.alias("density"),
-                    (density * F.col("n") * (F.col("hi") - F.col("lo")) / hist_bins).alias("scaled")))
+    import numpy as np
+    import pandas as pd
 
+    row = df.agg(*[F.struct(F.count(c).alias("n"), F.min(F.col(c).cast("double")).alias("lo"),
+                            F.max(F.col(c).cast("double")).alias("hi"),
+                            F.stddev_samp(F.col(c).cast("double")).alias("s")).alias(f"c{i}")
+                   for i, c in enumerate(cols)]).first()
+    stats = [(i, c, row[f"c{i}"]) for i, c in enumerate(cols)]
+    stats = [(i, c, r.n, r.lo, r.hi, r.s * r.n ** -0.2) for i, c, r in stats if r.n >= 2 and r.s and r.s > 0]
+    grids = {i: (np.linspace(lo, hi, points), h) for i, _, _, lo, hi, h in stats}
+
+    def kernels(batches):
+        sums = {i: np.zeros(points) for i in grids}
+        for batch in batches:
+            for i, (grid, h) in grids.items():
+                values, weights = np.unique(batch.iloc[:, i].dropna().to_numpy(float), return_counts=True)
+                for at in range(0, len(values), 1024):
+                    away = (grid - values[at:at + 1024, None]) / h
+                    sums[i] += weights[at:at + 1024] @ np.exp(-0.5 * away * away)
+        for i, e in sums.items():
+            yield pd.DataFrame({"i": i, "k": np.arange(points), "e": e})
 
-# Rows read to choose the centres of the pairwise sums.
-CENTRE_ROWS = 10_000
+    wide = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    sums = wide.mapInPandas(kernels, "i int, k int, e double").groupBy("i", "k").agg(F.sum("e").alias("e"))
+    known = df.sparkSession.createDataFrame(stats, "i int, column string, n long, lo double, hi double, h double")
+    density = F.col("e") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))
+    return (sums.join(F.broadcast(known), "i")
+            .select("column", "k", (F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("x"),
+                    density.alias("density"),
+                    (density * F.col("n") * (F.col("hi") - F.col("lo")) / hist_bins).alias("scaled")))
 
 
 def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sums over rows where both columns are non-NULL, for every ordered pair.
 
     Returns (col_a, col_b, n, sx, sy, sxx, syy, sxy) with x = a - centre_a and
-    y = b - centre_b. Centres are means over a small leading slice of the
-    rows (``CENTRE_ROWS``): any value inside the data keeps the sums well
-    conditioned, and the formulas stay exact whatever the centre. Each task
+    y = b - centre_b. Centres are the columns' means over the whole table,
+    which keeps the sums well conditioned. Each task
     reduces its rows to four d x d matrices with NumPy (mask'mask, x'mask,
-    x^2'mask, x'x), and Spark adds the matrices of all tasks: one pass over
-    the table, whatever its size.
+    x^2'mask, x'x), and Spark adds the matrices of all tasks.
     """
     import numpy as np
     import pandas as pd
 
     d = len(cols)
-    sample = df.limit(CENTRE_ROWS)
-    means = sample.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     centre = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(d)])
 
     def gram(batches):

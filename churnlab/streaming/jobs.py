@@ -31,8 +31,13 @@ from churnlab.sources.tables import CUSTOMER_RECORDS_SCHEMA
 
 
 def record_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Customer records from the Parquet files of a landing folder, oldest file first."""
-    reader = spark.readStream.schema(CUSTOMER_RECORDS_SCHEMA).option("latestFirst", "false")
+    """Customer records from the Parquet files of a landing folder, oldest file first.
+
+    Files count however long after newer ones they arrive; by default, the
+    file source would pass over files a week older than the newest.
+    """
+    reader = (spark.readStream.schema(CUSTOMER_RECORDS_SCHEMA)
+              .option("latestFirst", "false").option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlab.jobs import current as jobs
 from churnlab.operators.current import CurrentTable, latest_records
 from churnlab.sources.tables import CUSTOMER_RECORDS_SCHEMA, customer_records
-from conftest import assert_same_rows, duck_query
+from duck_checks import assert_same_rows, duck_query
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

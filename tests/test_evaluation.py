@@ -8,7 +8,7 @@ import pytest
 
 from churnlab.jobs import evaluation as jobs
 from churnlab.operators import evaluation
-from conftest import assert_same_rows, duck_query
+from duck_checks import assert_same_rows, duck_query
 
 CASES = [
     (jobs.confusion_matrix, jobs.CONFUSION_MATRIX_SQL),

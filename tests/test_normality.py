@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnlab.functions.stats import norm_ppf
 from churnlab.jobs import normality as jobs
 from churnlab.operators import normality
-from conftest import assert_same_rows, duck_query
+from duck_checks import assert_same_rows, duck_query
 
 
 def test_norm_ppf_matches_python(spark):

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from churnlab.jobs import profiles, quality
-from conftest import assert_same_rows, duck_query
+from duck_checks import assert_same_rows, duck_query
 
 CASES = [
     (quality.quality_report, quality.QUALITY_REPORT_SQL),

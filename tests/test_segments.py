@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from churnlab.jobs import segments as jobs
-from conftest import assert_same_rows, duck_query
+from duck_checks import assert_same_rows, duck_query
 
 CASES = [
     (jobs.churn_by_geography, jobs.CHURN_BY_GEOGRAPHY_SQL),

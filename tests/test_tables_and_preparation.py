@@ -8,7 +8,7 @@ import pytest
 
 from churnlab.jobs import preparation as prep
 from churnlab.jobs import tables
-from conftest import assert_same_rows, duck_query
+from duck_checks import assert_same_rows, duck_query
 
 CASES = [
     (tables.build_abt, tables.BUILD_ABT_SQL),
