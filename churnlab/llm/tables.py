@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlab.session import new_work_dir
 
+PIECE_BYTES = 8 << 20
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -29,14 +30,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> DataFrame:
-    """Apply a function to every Arrow batch; ``make`` prepares it once a task."""
+    """Apply a function to all rows in batches; ``make`` prepares it once a task.
+
+    Batches with long texts are cut into pieces of about 8 MB, so the function's
+    own memory does not depend on how many rows Spark puts into one.
+    """
 
     def run(batches):
         each = None
         for batch in batches:
-            if batch.num_rows:
+            rows = max(1, batch.num_rows * PIECE_BYTES // max(batch.nbytes, PIECE_BYTES))
+            for at in range(0, batch.num_rows, rows):
                 each = each or make()
-                yield each(batch)
+                yield each(batch.slice(at, rows))
 
     return df.mapInArrow(run, schema)
 
