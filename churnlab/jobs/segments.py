@@ -227,10 +227,10 @@ FROM k WHERE age_group IS NOT NULL GROUP BY age_group
 """
 
 
-def balance_groups(df: DataFrame, strategy: str | None = None) -> DataFrame:
+def balance_groups(df: DataFrame) -> DataFrame:
     """Add ``balance_group`` (quartile groups, or equal widths when edges repeat) and ``edge_rule``."""
     return quantiles.quantile_or_equal_width_bins(df, "Balance", presets.BALANCE_GROUP_LABELS,
-                                                  "balance_group", "edge_rule", strategy)
+                                                  "balance_group", "edge_rule")
 
 
 BALANCE_GROUPS_SQL_CTE = """

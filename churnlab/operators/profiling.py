@@ -118,13 +118,13 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.max("n").cast("bigint").alias("top_n"))
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], strategy: str | None = None) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """n, mean, sample std, min, quartiles and max per column, one row each."""
     stats = df.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"),
                               F.stddev_samp(c).alias("std"),
                               F.min(c).cast("double").alias("min"),
                               F.max(c).cast("double").alias("max")).alias(c) for c in cols])
-    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75], strategy)
+    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     qs = qs.select(*[F.col(c).alias(f"__q_{c}") for c in cols])
     row = stats.crossJoin(F.broadcast(qs))
     structs = [F.struct(F.lit(c).alias("column"), F.col(f"{c}.n").cast("bigint").alias("n"),
@@ -136,22 +136,20 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], strategy: str | None =
     return row.select(F.inline(F.array(*structs)))
 
 
-def _quartile_frame(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    strategy: str) -> DataFrame:
+def _quartile_frame(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Long frame (column, q array) of quantiles, one row per column."""
-    qs = exact_quantiles(df, cols, probs, strategy)
+    qs = exact_quantiles(df, cols, probs)
     return qs.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("q")) for c in cols])))
 
 
-def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5,
-                 strategy: str | None = None) -> DataFrame:
+def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """Quartiles, fences and counts strictly outside them, per column.
 
     ``pct`` is the share of all table rows, NULLs included, rounded to 3
     places.
     """
-    qs = exact_quantiles(df, cols, [0.25, 0.75], strategy)
+    qs = exact_quantiles(df, cols, [0.25, 0.75])
     fences = qs.select(*[F.struct(
         F.col(c)[0].alias("q1"), F.col(c)[1].alias("q3"),
         (F.col(c)[1] - F.col(c)[0]).alias("iqr"),
@@ -190,9 +188,9 @@ def outlier_values(df: DataFrame, limits: Sequence[tuple[str, str, float]]) -> D
     return out.distinct()
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], strategy: str | None = None) -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the extreme values inside the fences, and notch."""
-    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75], strategy)
+    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     fences = qs.select(*[F.struct(
         F.col(c)[0].alias("q1"), F.col(c)[1].alias("median"), F.col(c)[2].alias("q3"),
         (F.col(c)[0] - 1.5 * (F.col(c)[2] - F.col(c)[0])).alias("lower"),

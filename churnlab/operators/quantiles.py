@@ -4,207 +4,77 @@ The quantile at probability p of n sorted non-NULL values x_0..x_{n-1} is
 x_lo + (h - lo)(x_{lo+1} - x_lo) with h = p(n - 1) and lo = floor(h), the
 rule pandas and NumPy use by default.
 
-Two exact strategies return the same one-row frame, one array column per
-input column (NULL when the column has no values):
-
-- ``map``: Spark's ``percentile`` aggregate. Its buffer holds one entry per
-  distinct value, which is small for scores, ages, counts and flags.
-- ``select``: for columns with many distinct values. An approximate pass
-  (``percentile_approx``) brackets each wanted rank, a counting pass finds
-  how many values lie below each bracket, and only the values inside the
-  brackets (a ~1/2500 slice per pass) are grouped and ranked. Brackets
-  that are still too wide are narrowed by further passes over the slice,
-  so no task or driver ever holds more than ``SLICE_LIMIT`` values.
-
-``auto`` probes the distinct count (HyperLogLog) and picks per column.
+All columns are read in one scan and reduced to distinct values with their
+counts. Running sums of the counts, taken range by range, say which ranks each
+value holds, and only the values at the wanted ranks are kept. No task or
+driver ever holds all values of a column.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Columns with more distinct values than this use the ``select`` strategy.
-MAP_DISTINCT_LIMIT = 2_000_000
-# Accuracy of the bracketing ``percentile_approx`` passes.
-APPROX_ACCURACY = 10_000
-# Most (value, count) pairs gathered for one bracket before ranking.
-SLICE_LIMIT = 200_000
-
-
-# Strategy used when a caller does not choose one.
-DEFAULT_STRATEGY = "auto"
-
-
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    strategy: str | None = None) -> DataFrame:
-    """One row; column ``c`` holds the quantiles of ``c`` at ``probs``."""
-    strategy = strategy or DEFAULT_STRATEGY
-    if strategy == "auto":
-        probe = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-        small = [c for c in cols if probe[c] <= MAP_DISTINCT_LIMIT]
-        large = [c for c in cols if c not in small]
-        if not large:
-            return _map_quantiles(df, cols, probs)
-        values = _select_quantiles(df, large, probs)
-        if small:
-            values.update(_map_quantiles(df, small, probs).first().asDict())
-        return _literal_row(df, cols, values)
-    if strategy == "map":
-        return _map_quantiles(df, cols, probs)
-    if strategy == "select":
-        return _literal_row(df, cols, _select_quantiles(df, cols, probs))
-    raise ValueError(f"unknown strategy {strategy!r}")
-
-
-def _map_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    return df.agg(*[F.percentile(F.col(c).cast("double"), ps).alias(c) for c in cols])
-
-
-def _literal_row(df: DataFrame, cols: Sequence[str], values: dict) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T.ArrayType(T.DoubleType())) for c in cols])
-    return df.sparkSession.createDataFrame([tuple(values[c] for c in cols)], schema)
-
-
-def _select_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict:
-    """Exact quantiles by bracketing and counting; returns {col: [values]}."""
-    delta = 2.0 / APPROX_ACCURACY
-    bracket_probs = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    first = df.agg(*[F.count(c).alias(f"n_{c}") for c in cols],
-                   *[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in cols],
-                   *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in cols],
-                   *[F.percentile_approx(F.col(c).cast("double"), bracket_probs, APPROX_ACCURACY)
-                     .alias(f"a_{c}") for c in cols]).first()
-    out: dict = {}
-    # targets[(c, rank)] = [lower value, upper value] bracketing that rank
-    targets: dict[tuple[str, int], list[float]] = {}
-    for c in cols:
-        n = first[f"n_{c}"]
-        if n == 0:
-            out[c] = None
-            continue
-        approx = dict(zip(bracket_probs, first[f"a_{c}"]))
-        for p in probs:
-            h = p * (n - 1)
-            for rank in {math.floor(h), min(math.floor(h) + 1, n - 1)}:
-                lo = approx[min(1.0, max(0.0, p - delta))]
-                hi = approx[min(1.0, max(0.0, p + delta))]
-                targets[(c, rank)] = [lo, hi]
-    found: dict[tuple[str, int], float] = {}
-    minmax = {c: (first[f"lo_{c}"], first[f"hi_{c}"]) for c in cols}
-    while targets:
-        # Count values below each bracket and gather the values inside it.
-        keys = list(targets)
-        below = df.agg(*[F.count_if(F.col(c).cast("double") < targets[(c, r)][0]).alias(f"b{i}")
-                         for i, (c, r) in enumerate(keys)]).first()
-        widen = []
-        for i, (c, r) in enumerate(keys):
-            if below[f"b{i}"] > r:
-                widen.append((c, r))
-        for c, r in widen:
-            targets[(c, r)][0] = minmax[c][0]
-        slices = _bracket_slices(df, keys, targets)
-        next_targets: dict[tuple[str, int], list[float]] = {}
-        for i, (c, r) in enumerate(keys):
-            lo, hi = targets[(c, r)]
-            n_below = 0 if (c, r) in widen else below[f"b{i}"]
-            pairs = slices.get(i)
-            if pairs is None:
-                # Too many values in the bracket: narrow it approximately.
-                sub = df.where((F.col(c).cast("double") >= lo) & (F.col(c).cast("double") <= hi))
-                m = sub.count()
-                p = (r - n_below) / max(m - 1, 1)
-                ps = [min(1.0, max(0.0, p - delta)), min(1.0, max(0.0, p + delta))]
-                a = sub.agg(F.percentile_approx(F.col(c).cast("double"), ps, APPROX_ACCURACY)).first()[0]
-                next_targets[(c, r)] = [a[0], a[1]]
-                continue
-            seen = n_below
-            value = None
-            for v, cnt in pairs:
-                if seen + cnt > r:
-                    value = v
-                    break
-                seen += cnt
-            if value is None:
-                # The rank lies above the bracket: widen to the maximum.
-                next_targets[(c, r)] = [lo, minmax[c][1]]
-            else:
-                found[(c, r)] = value
-        targets = next_targets
-    for c in cols:
-        if c in out:
-            continue
-        n = first[f"n_{c}"]
-        qs = []
-        for p in probs:
-            h = p * (n - 1)
-            lo = math.floor(h)
-            x0 = found[(c, lo)]
-            x1 = found[(c, min(lo + 1, n - 1))]
-            qs.append(x0 + (h - lo) * (x1 - x0))
-        out[c] = qs
-    return out
-
-
-def _bracket_slices(df: DataFrame, keys: list, targets: dict) -> dict:
-    """Sorted (value, count) pairs inside each bracket, or no entry if too many."""
-    parts = []
-    for i, (c, r) in enumerate(keys):
-        lo, hi = targets[(c, r)]
-        v = F.col(c).cast("double")
-        parts.append(df.where((v >= lo) & (v <= hi)).select(F.lit(i).alias("i"), v.alias("v")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = union.groupBy("i", "v").count()
-    sizes = {row["i"]: row["k"] for row in counts.groupBy("i").agg(F.count("*").alias("k")).collect()}
-    small = [i for i, k in sizes.items() if k <= SLICE_LIMIT]
-    out: dict = {i: [] for i in range(len(keys)) if i not in sizes}
-    if small:
-        rows = counts.where(F.col("i").isin(small)).orderBy("i", "v").collect()
-        for row in rows:
-            out.setdefault(row["i"], []).append((row["v"], row["count"]))
-    return out
-
-
-def quantile_edges(df: DataFrame, col: str, q: int, strategy: str | None = None) -> DataFrame:
+
+from churnlab.functions.binning import edge_bin, equal_width_edges, label_of
+from churnlab.operators.ranking import order_ranges, running_sums
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """One row; column ``c`` holds the quantiles of ``c`` at ``probs``, or NULL without values."""
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("x")) for i, c in enumerate(cols)])))
+    counts = values.where(F.col("x").isNotNull()).groupBy("c", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranged = order_ranges(counts, ["c"], ["x"])
+    # One row per column.
+    totals = ranged.groupBy("c").agg((F.sum("n") - 1).alias("last"))
+    ranked = running_sums(ranged, ["c"], "x", ["n"]).join(F.broadcast(totals), "c")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("cum_n")) & (rank >= F.col("cum_n") - F.col("n")), F.col("x")))
+
+    places = [F.lit(float(p)) * F.col("last") for p in probs]
+    found = ranked.groupBy("c", "last").agg(
+        *[value_at(F.floor(h)).alias(f"low_{i}") for i, h in enumerate(places)],
+        *[value_at(F.least(F.floor(h) + 1, F.col("last"))).alias(f"high_{i}") for i, h in enumerate(places)])
+    between = []
+    for i, h in enumerate(places):
+        low, high = F.col(f"low_{i}"), F.col(f"high_{i}")
+        between.append(F.when(low == high, low).otherwise(low + (h - F.floor(h)) * (high - low)))
+    rows = found.select("c", F.array(*between).alias("q"))
+    return rows.agg(*[F.max(F.when(F.col("c") == i, F.col("q"))).alias(c) for i, c in enumerate(cols)])
+
+
+def quantile_edges(df: DataFrame, col: str, q: int) -> DataFrame:
     """One row with ``edges``: distinct quantiles at 0, 1/q, ..., 1 of ``col``."""
     probs = [k / q for k in range(q + 1)]
-    qs = exact_quantiles(df, [col], probs, strategy)
+    qs = exact_quantiles(df, [col], probs)
     return qs.select(F.array_distinct(F.col(col)).alias("edges"))
 
 
-def quantile_bins(df: DataFrame, col: str, q: int, out: str, strategy: str | None = None) -> DataFrame:
+def quantile_bins(df: DataFrame, col: str, q: int, out: str) -> DataFrame:
     """Add ``out``: zero-based equal-frequency bin of ``col``, repeated edges merged.
 
     The bin of x is the number of edges strictly below x, minus one, and at
     least 0; NULL stays NULL. Edges come from a one-row aggregate joined to
     every row by broadcast.
     """
-    from churnlab.functions.binning import edge_bin
-
-    edges = quantile_edges(df, col, q, strategy)
+    edges = quantile_edges(df, col, q)
     return (df.crossJoin(F.broadcast(edges))
             .withColumn(out, edge_bin(F.col(col), F.col("edges"))).drop("edges"))
 
 
 def quantile_or_equal_width_bins(df: DataFrame, col: str, labels: Sequence[str], out: str,
-                                 rule_col: str | None = None, strategy: str | None = None) -> DataFrame:
+                                 rule_col: str | None = None) -> DataFrame:
     """Add ``out``: labelled quantile bins, or equal-width bins when quantile edges repeat.
 
     With k labels the edges are the quantiles at 0, 1/k, ..., 1; if any two
     are equal, min + j (max - min) / k instead. Intervals are right-closed
     with the lowest edge included. ``rule_col`` names the rule used.
     """
-    from churnlab.functions.binning import edge_bin, equal_width_edges, label_of
-
     k = len(labels)
-    qs = exact_quantiles(df, [col], [j / k for j in range(k + 1)], strategy)
+    qs = exact_quantiles(df, [col], [j / k for j in range(k + 1)])
     q = F.col(col)
     distinct = F.size(F.array_distinct(q)) == k + 1
     edges = qs.select(F.when(distinct, q).otherwise(equal_width_edges(q[0], q[k], k)).alias("__edges"),

@@ -1,171 +1,128 @@
 """Global ranks and running sums without funnelling a group into one task.
 
-A window ordered over a whole group runs in a single task. Here the order
-values of each group are cut into ranges at fixed approximate quantiles;
-each range is ranked or summed by its own window, and the totals of the
-earlier ranges (a few rows per group) are added as offsets. Cut points are
-computed once and broadcast, so every task sees the same ranges.
-
-Seeded row orders use a 64-bit hash of the seed and the row's values; the
-top bits of that hash spread rows evenly over ranges without any cut points.
+A window ordered over a whole group runs in a single task. Here rows are
+range-partitioned over (group, order value) and written once with the number
+of their range, so every later step sees the same ranges. Each range is
+summed or ranked by its own window, and what the group's earlier ranges hold
+(one row per group and range) is added as an offset. A large group spreads
+over many ranges and small groups share one, however many there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.session import BROADCAST_ROW_LIMIT, bounded_rows
+from churnlab.session import stored
 
+RANGE = "__range"
+# Copies of one row that a single task writes when a split falls among them.
+COPIES_PER_TASK = 1_000_000
 
-# Rows a single range of a running sum should hold at most (ranges grow with the largest group).
-RANGE_ROWS = 1_000_000
-# Bounds on the number of ranges per group.
-MIN_RANGES, MAX_RANGES = 64, 4096
-# Groups above this number fall back to one window per group.
-MAX_GROUPS = 1000
-# Bits of the row hash used per refinement level of an exact split.
-HASH_BITS = 12
-# Largest number of rows ranked in one task when cutting an exact split.
-FINAL_RANK_ROWS = 1_000_000
+
+def order_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """``df`` stored with ``__range``, the place of the row's range in the order of (``by``, ``order``).
+
+    Rows equal in all these columns share a range.
+    """
+    return stored(df.repartitionByRange(*by, *order).withColumn(RANGE, F.spark_partition_id()), "ranges")
+
+
+def _with_earlier(ranged: DataFrame, by: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Add, for each total, its sum over the group's earlier ranges."""
+    before = Window.partitionBy(*by).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    keys = {k: f"__key_{k}" for k in [*by, RANGE]}
+    earlier = (ranged.groupBy(*by, RANGE).agg(*[e.alias(n) for n, e in totals.items()])
+               .withColumns({n: F.coalesce(F.sum(n).over(before), F.lit(0)) for n in totals})
+               .withColumnsRenamed(keys))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(renamed)) for k, renamed in keys.items()])
+    return ranged.join(earlier, same).drop(*keys.values())
 
 
 def running_sums(df: DataFrame, by: Sequence[str], order: str, sums: Sequence[str],
-                 descending: bool = False, ranges: int | None = None) -> DataFrame:
+                 descending: bool = False) -> DataFrame:
     """Add ``cum_<s>``: the sum of ``s`` over rows of the same ``by`` group
     whose ``order`` value is at or before this row's (ties included).
 
-    ``descending`` sums from the largest ``order`` value down. The number of
-    ranges is chosen from the largest group so that a range holds about
-    ``RANGE_ROWS`` rows, unless given.
+    ``descending`` sums from the largest ``order`` value down. A table that
+    already went through ``order_ranges`` with the same columns keeps its ranges.
     """
-    spark = df.sparkSession
-
-    def cut_points(k: int) -> DataFrame:
-        probs = [i / k for i in range(1, k)]
-        return df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"),
-                                   F.percentile_approx(F.col(order).cast("double"), probs, max(1000, 10 * k))
-                                   .alias("__cuts"))
-
-    # Sizes and cut points from one aggregate; re-cut only when a group is very large.
-    k = ranges or MIN_RANGES
-    cuts = cut_points(k)
-    rows = bounded_rows(cuts, MAX_GROUPS)
-    if rows is None:
-        frame = Window.partitionBy(*by)
-        w = (frame.orderBy(F.desc(order) if descending else F.asc(order))
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.withColumns({f"cum_{s}": F.sum(s).over(w) for s in sums})
-    largest = max((r["__n"] for r in rows), default=0)
-    if ranges is None and largest > k * RANGE_ROWS:
-        k = min(MAX_RANGES, math.ceil(largest / RANGE_ROWS))
-        cuts = cut_points(k)
-        rows = cuts.collect()
-    ranges = k
-    cuts = cuts.drop("__n")
-    rows = [r[:-2] + (r[-1],) for r in rows]
-    groups = len(rows)
-    frame = Window.partitionBy(*by)
-    small = spark.createDataFrame(rows, cuts.schema)
-    x = F.col(order)
-    bucket = F.size(F.filter("__cuts", lambda c: c < x))
-    if descending:
-        bucket = F.lit(ranges - 1) - bucket
-    keyed = df.join(F.broadcast(small), list(by), "left").withColumn("__b", bucket).drop("__cuts")
-    totals = keyed.groupBy(*by, "__b").agg(*[F.sum(s).alias(f"__t_{s}") for s in sums])
-    before = frame.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "__b", *[F.coalesce(F.sum(f"__t_{s}").over(before), F.lit(0))
-                                          .alias(f"__o_{s}") for s in sums])
-    if groups * ranges <= BROADCAST_ROW_LIMIT:
-        # One row per group and range, a checked bound.
-        offsets = F.broadcast(offsets)
-    within = (Window.partitionBy(*by, "__b")
-              .orderBy(F.desc(order) if descending else F.asc(order))
+    direction = F.desc(order) if descending else F.asc(order)
+    ranged = df if RANGE in df.columns else order_ranges(df, by, [direction])
+    within = (Window.partitionBy(*by, RANGE).orderBy(direction)
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    out = keyed.join(offsets, [*by, "__b"], "left")
-    out = out.withColumns({f"cum_{s}": F.col(f"__o_{s}") + F.sum(s).over(within) for s in sums})
-    return out.drop("__b", *[f"__o_{s}" for s in sums])
+    out = _with_earlier(ranged, by, {f"__before_{s}": F.sum(s) for s in sums})
+    out = out.withColumns({f"cum_{s}": F.col(f"__before_{s}") + F.sum(s).over(within) for s in sums})
+    return out.drop(*[f"__before_{s}" for s in sums], *([] if RANGE in df.columns else [RANGE]))
 
 
-def _prefix(h: Column, level: int) -> Column:
-    """Bits ``level*HASH_BITS .. (level+1)*HASH_BITS`` of the hash, from the top."""
-    shifted = F.shiftrightunsigned(h, 64 - HASH_BITS * (level + 1))
-    return shifted.bitwiseAND((1 << HASH_BITS) - 1)
+def _cutoff(hashes: DataFrame, share: float) -> tuple[int | None, int]:
+    """The hash at which the first ``share`` of rows ends, and how many of its rows still belong to them.
 
+    Found 16 bits at a time from counts per prefix (at most 65,536 rows each).
+    The hash is None if all rows belong to them.
+    """
+    wanted, prefix = None, None
+    for shift in (48, 32, 16, 0):
+        counts = hashes.groupBy(F.shiftright("h", shift).alias("prefix")).count().collect()
+        if wanted is None:
+            wanted = math.ceil(share * sum(r["count"] for r in counts))
+        for prefix, count in sorted(counts):
+            if count > wanted:
+                break
+            wanted -= count
+        else:
+            return None, 0
+        hashes = hashes.where(F.shiftright("h", shift) == prefix)
+    return prefix, wanted
 
-def seeded_split(df: DataFrame, test_size: float, seed: int,
-                 order_cols: Sequence[str] | None = None) -> DataFrame:
+
+def seeded_split(df: DataFrame, test_size: float, seed: int) -> DataFrame:
     """Add ``split``: 'test' for exactly ceil(test_size * n) rows, else 'train'.
 
     Rows are ordered by a hash of the seed and their values and the first
     ones form the test set, so the result depends only on the seed and the
-    data. The cut is found from counts of hash prefixes, refined level by
-    level until the boundary range is small enough to rank in one task.
+    data. If the cut falls among copies of one row, they are counted and
+    written out again, so many for each side.
     """
-    cols = list(order_cols or df.columns)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    keyed = df.withColumn("__h", h)
-    conds: list[Column] = []       # rows fully inside the test set
-    remaining = None
-    scope = F.lit(True)
-    level = 0
-    while True:
-        p = _prefix(F.col("__h"), level)
-        # At most 2^HASH_BITS rows per level.
-        counts = sorted(keyed.where(scope).groupBy(p.alias("p")).count().collect())
-        if remaining is None:
-            remaining = math.ceil(test_size * sum(r["count"] for r in counts))
-        acc = 0
-        boundary, size = None, 0
-        for row in counts:
-            if acc + row["count"] > remaining:
-                boundary, size = row["p"], row["count"]
-                break
-            acc += row["count"]
-        if boundary is None:
-            conds.append(scope)
-            remaining = 0
-            break
-        conds.append(scope & (p < boundary))
-        remaining -= acc
-        scope = scope & (p == boundary)
-        level += 1
-        if size <= FINAL_RANK_ROWS or HASH_BITS * (level + 1) > 64:
-            break
-    inside = None
-    for c in conds:
-        inside = c if inside is None else inside | c
-    rest = keyed.where(~scope).withColumn("split", F.when(inside, "test").otherwise("train"))
-    if remaining > 0:
-        rank = F.row_number().over(Window.orderBy("__h", *cols))
-        edge = (keyed.where(scope).withColumn("__rn", rank)
-                .withColumn("split", F.when(F.col("__rn") <= remaining, "test").otherwise("train"))
-                .drop("__rn"))
-    else:
-        edge = keyed.where(scope).withColumn("split", F.when(inside, "test").otherwise("train"))
-    return rest.unionByName(edge).drop("__h")
-
-
-def stratified_folds(df: DataFrame, target: str, k: int, seed: int,
-                     order_cols: Sequence[str] | None = None) -> DataFrame:
+    cols = df.columns
+    # With the sign bit flipped, signed comparison orders hashes as unsigned numbers.
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseXOR(F.lit(-(1 << 63)))
+    cut, copies = _cutoff(stored(df.select(h.alias("h")), "hashes"), test_size)
+    if cut is None:
+        return df.withColumn("split", F.lit("test"))
+    whole = df.withColumn("split", F.when(h < cut, "test").otherwise("train"))
+    if copies == 0:
+        return whole
+    before = Window.orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    at_cut = df.where(h == cut).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    tested = F.least(F.greatest(copies - F.coalesce(F.sum("__n").over(before), F.lit(0)), F.lit(0)), F.col("__n"))
+    parts = (at_cut.withColumn("__test", tested)
+             .select(*cols, F.inline(F.array(
+                 F.struct(F.lit("test").alias("split"), F.col("__test").alias("__rows")),
+                 F.struct(F.lit("train").alias("split"), (F.col("__n") - F.col("__test")).alias("__rows")))))
+             .where("__rows > 0")
+             .withColumn("__part", F.explode(F.sequence(F.lit(0), F.floor((F.col("__rows") - 1) / COPIES_PER_TASK))))
+             .repartition("split", "__part"))
+    size = F.least(F.lit(COPIES_PER_TASK), F.col("__rows") - F.col("__part") * COPIES_PER_TASK)
+    again = parts.withColumn("__copy", F.explode(F.sequence(F.lit(1), size))).select(*cols, "split")
+    return whole.where(h != cut).unionByName(again)
+
+
+def stratified_folds(df: DataFrame, target: str, k: int, seed: int) -> DataFrame:
     """Add ``fold`` (0..k-1) so that fold sizes differ by at most one within each class.
 
     Rows are ranked within their class by a seeded hash; the rank modulo k
-    is the fold. Ranks come from hash-prefix ranges ranked in parallel plus
-    the counts of the earlier ranges.
+    is the fold. Copies of a row share a hash and are spread by a second,
+    random key, which is stored with the ranges. A missing class is a class.
     """
-    cols = list(order_cols or df.columns)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    keyed = df.withColumn("__h", h).withColumn("__b", _prefix(F.col("__h"), 0))
-    counts = keyed.groupBy(target, "__b").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(target).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    # At most (classes * 2^HASH_BITS) rows.
-    offsets = F.broadcast(counts.select(target, "__b", F.coalesce(F.sum("__n").over(before), F.lit(0))
-                                        .alias("__o")))
-    within = Window.partitionBy(target, "__b").orderBy("__h", *cols)
-    out = (keyed.join(offsets, [target, "__b"], "left")
-           .withColumn("fold", ((F.col("__o") + F.row_number().over(within) - 1) % k).cast("int")))
-    return out.drop("__h", "__b", "__o")
+    keyed = df.withColumns({"__h": F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), "__tie": F.rand(seed)})
+    ranged = order_ranges(keyed, [target], ["__h", "__tie"])
+    within = Window.partitionBy(target, RANGE).orderBy("__h", "__tie")
+    out = _with_earlier(ranged, [target], {"__before": F.count(F.lit(1))})
+    return (out.withColumn("fold", ((F.col("__before") + F.row_number().over(within) - 1) % k).cast("int"))
+            .drop("__h", "__tie", "__before", RANGE))

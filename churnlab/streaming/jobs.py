@@ -9,8 +9,8 @@ adding to it:
 - ``land_files``: a Parquet file sink, whose commit log hides partial output;
 - ``churn_by_geography_stream``: a stateful aggregate whose full result is
   written per batch as a new committed version;
-- ``current_customers_stream``: each batch merged into a current-state table
-  with the order-independent, idempotent latest-record merge;
+- ``current_customers_stream``: each batch's latest records stored under the
+  batch id; the latest over all batches is the result;
 - ``daily_extract_counts_stream``: event-time windows with a lateness
   allowance; each batch's updated days are stored under the batch id, and
   the latest batch's value per day is the result.
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import utc_date
-from churnlab.operators.current import CurrentTable
+from churnlab.operators.current import merge_batches, merged_records
 from churnlab.sources import storage
 from churnlab.sources.tables import CUSTOMER_RECORDS_SCHEMA
 
@@ -126,16 +126,14 @@ def current_customers_stream(spark: SparkSession, landing: str, out: str, checkp
     RowNumber) per customer, so re-applying a batch after a restart changes
     nothing and late records never replace newer ones.
     """
-    table = CurrentTable(spark, out, CUSTOMER_RECORDS_SCHEMA)
 
     def merge_batch(df: DataFrame, batch_id: int) -> None:
-        table.merge(df)
+        merge_batches(df, out, F.lit(batch_id))
 
     stream = record_stream(spark, landing, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     _run(writer, trigger)
-    cur = table.current()
-    return cur if cur is not None else spark.createDataFrame([], CUSTOMER_RECORDS_SCHEMA)
+    return merged_records(spark, out, CUSTOMER_RECORDS_SCHEMA)
 
 
 DAILY_SCHEMA = "extract_day date, records bigint, leavers bigint, late_records bigint"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.jobs import current as jobs
-from churnlab.operators.current import CurrentTable, latest_records
+from churnlab.operators.current import latest_records, merge_batches, merged_records
 from churnlab.sources.tables import CUSTOMER_RECORDS_SCHEMA, customer_records
 from duck_checks import assert_same_rows, duck_query
 
@@ -25,13 +25,14 @@ def test_current_churn_matches_sql(spark, request, which):
                      duck_query(data_dir, jobs.CURRENT_CHURN_BY_GEOGRAPHY_SQL), rel=1e-8, abs_tol=1e-8)
 
 
-def test_merge_order_and_repeat(spark, small_dir, tmp_path):
-    records = customer_records(spark, small_dir)
+def test_merge_order_and_repeat(spark, odd_dir, tmp_path):
+    records = customer_records(spark, odd_dir)
     late, early = records.where(F.col("loaded_at") >= "2025-10-01"), records.where(F.col("loaded_at") < "2025-10-01")
-    t = CurrentTable(spark, str(tmp_path / "t"), CUSTOMER_RECORDS_SCHEMA)
-    t.merge(late)
-    t.merge(early)
-    once = sorted(map(tuple, t.current().collect()), key=repr)
-    t.merge(early)
-    assert sorted(map(tuple, t.current().collect()), key=repr) == once
+    table = str(tmp_path / "t")
+    assert merged_records(spark, table, CUSTOMER_RECORDS_SCHEMA).isEmpty()
+    merge_batches(late, table, F.lit(2))
+    merge_batches(early, table, F.lit(1))
+    once = sorted(map(tuple, merged_records(spark, table, CUSTOMER_RECORDS_SCHEMA).collect()), key=repr)
+    merge_batches(early, table, F.lit(1))
+    assert sorted(map(tuple, merged_records(spark, table, CUSTOMER_RECORDS_SCHEMA).collect()), key=repr) == once
     assert once == sorted(map(tuple, latest_records(records).collect()), key=repr)

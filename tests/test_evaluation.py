@@ -55,7 +55,7 @@ def test_running_sums_many_ranges(spark):
     rows = [(g, float(rnd.randint(0, 500)), 1) for g in ("a", "b") for _ in range(3000)]
     df = spark.createDataFrame(rows, "g string, x double, v int").groupBy("g", "x").agg({"v": "sum"}) \
         .withColumnRenamed("sum(v)", "v")
-    got = {(r["g"], r["x"]): r["cum_v"] for r in running_sums(df, ["g"], "x", ["v"], ranges=16).collect()}
+    got = {(r["g"], r["x"]): r["cum_v"] for r in running_sums(df, ["g"], "x", ["v"]).collect()}
     for g in ("a", "b"):
         xs = sorted(x for gg, x, _ in rows if gg == g)
         for x in set(xs):
