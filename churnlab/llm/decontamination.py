@@ -12,10 +12,11 @@ index holds just those stretches of its text; nothing else could match.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.tables import map_batches, read_table
@@ -181,7 +182,7 @@ def _phrase_blocks(items: DataFrame, window: int):
         yield spark.sparkContext.broadcast(Phrases.of([r["item"] for r in rows], [r["text"] for r in rows], window))
 
 
-def _search(blocks: list, column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[str]], list[np.ndarray]]:
+def _search(phrases: Phrases, column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[str]], list[np.ndarray]]:
     """Words, hit words, items found and edges of the merged hit spans, per row."""
     data, offsets = utf8(column)
     n_words, n_hit, found, edges = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], []
@@ -190,14 +191,13 @@ def _search(blocks: list, column: pa.Array) -> tuple[np.ndarray, np.ndarray, lis
         hashes, bounds = hashed_words(data[part[0]:part[-1]], part - part[0], ALPHANUMERIC)
         change = np.zeros(len(hashes) + 1, np.int64)
         names = [set() for _ in range(bottom - top)]
-        for block in blocks:
-            first, length, owner = block.value.occurrences(hashes, bounds)
-            np.add.at(change, first, 1)
-            np.add.at(change, first + length, -1)
-            row = np.searchsorted(bounds, first, "right") - 1
-            for pair in np.unique(row * len(block.value.items) + owner).tolist():
-                i, item = divmod(pair, len(block.value.items))
-                names[i].add(block.value.items[item])
+        first, length, owner = phrases.occurrences(hashes, bounds)
+        np.add.at(change, first, 1)
+        np.add.at(change, first + length, -1)
+        row = np.searchsorted(bounds, first, "right") - 1
+        for pair in np.unique(row * len(phrases.items) + owner).tolist():
+            i, item = divmod(pair, len(phrases.items))
+            names[i].add(phrases.items[item])
         hit = np.cumsum(change)[:-1] > 0
         hits = np.concatenate([[0], np.cumsum(hit)])
         n_words.append(np.diff(bounds))
@@ -213,6 +213,35 @@ def _benchmark(items: DataFrame, item_col: str, text_col: str, window: int) -> l
     return list(_phrase_blocks(known.filter("item IS NOT NULL AND text IS NOT NULL").distinct(), window))
 
 
+def _found_in(rows: DataFrame, block) -> DataFrame:
+    """What one block of items has in common with each text; all columns but the text are kept."""
+    span = pa.struct([("first", pa.int64()), ("last", pa.int64())])
+
+    def search(batch):
+        n_words, n_hit, found, edges = _search(block.value, batch.column(0))
+        spans = [[{"first": a, "last": b} for a, b in zip(x[::2].tolist(), x[1::2].tolist())] for x in edges]
+        return pa.RecordBatch.from_arrays(
+            [*batch.columns[1:], pa.array(n_words), pa.array(n_hit), pa.array(found, pa.list_(pa.string())),
+             pa.array(spans, pa.list_(span))], [*batch.schema.names[1:], "n_words", "n_hit", "items", "spans"])
+
+    kept = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in rows.schema.fields[1:])
+    return map_batches(rows, kept + "n_words long, n_hit long, items array<string>, spans array<struct<first: long, last: long>>",
+                       lambda: search)
+
+
+def _joined_spans(spans: Column) -> Column:
+    """Sorted ranges with those that overlap or touch made one."""
+    last = F.lit(-1)
+
+    def add(done: Column, span: Column) -> Column:
+        end = F.try_element_at(done, last)
+        longer = F.struct(end["first"].alias("first"), F.greatest(end["last"], span["last"]).alias("last"))
+        return (F.when(span["first"] <= end["last"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer)))
+                .otherwise(F.concat(done, F.array(span))))
+
+    return F.aggregate(spans, F.array().cast("array<struct<first: bigint, last: bigint>>"), add)
+
+
 def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """Where test items occur in whole training texts.
@@ -226,32 +255,39 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
     ``last``, counted from 0). Null and empty texts have no words. Repeated
     items count once; other columns are ignored.
 
-    Items are held in blocks of about 8 million characters, and texts are
-    indexed in shards of about 8 MB, so memory does not depend on either table.
+    Items are sent out in blocks of about 8 million characters and texts are
+    indexed in shards of about 8 MB. A task holds one block, so memory does not
+    depend on either table; what several blocks find in a text is put together.
     """
     blocks = _benchmark(items, item_col, item_text_col, window)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    span = pa.struct([("first", pa.int64()), ("last", pa.int64())])
-
-    def search(batch):
-        n_words, n_hit, found, edges = _search(blocks, batch.column(1))
-        spans = [[{"first": a, "last": b} for a, b in zip(x[::2].tolist(), x[1::2].tolist())] for x in edges]
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(n_words), pa.array(n_hit), pa.array(found, pa.list_(pa.string())),
-             pa.array(spans, pa.list_(span))], ["id", "n_words", "n_hit", "items", "spans"])
-
-    schema = (f"id {rows.schema['id'].dataType.simpleString()}, n_words long, n_hit long, items array<string>, "
-              "spans array<struct<first: long, last: long>>")
-    return map_batches(rows, schema, lambda: search).withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    if len(blocks) == 1:
+        return _found_in(rows, blocks[0]).withColumnRenamed("id", id_col)
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    parts = [_found_in(rows, block).withColumn("block", F.lit(k)) for k, block in enumerate(blocks)]
+    joined = (reduce(DataFrame.union, parts).groupBy("id", "digest")
+              .agg(F.count_if(F.col("block") == 0).alias("copies"), F.max("n_words").alias("n_words"),
+                   F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+                   F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"))
+              .withColumn("spans", _joined_spans(F.col("spans")))
+              .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return joined.select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items", "spans")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
                       item_text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the rows whose text is contaminated (see ``is_contaminated``)."""
     blocks, at = _benchmark(items, item_col, item_text_col, window), docs.columns.index(text_col)
+    if len(blocks) > 1:
+        digest = F.sha2(F.col(text_col).cast("binary"), 256)
+        texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text"))
+        spoiled = (find_benchmark_text(texts, items, "digest", "text", item_col, item_text_col, window)
+                   .filter(is_contaminated()).select(F.col("digest").alias("__digest")).distinct())
+        return docs.join(spoiled, digest == F.col("__digest"), "left_anti")
 
     def keep(batch):
-        n_words, n_hit, _, _ = _search(blocks, batch.column(at))
+        n_words, n_hit, _, _ = _search(blocks[0].value, batch.column(at))
         return batch.filter(pa.array((n_hit == 0) | (LEAST_SHARE * n_hit < n_words)))
 
     return map_batches(docs, docs.schema, lambda: keep)

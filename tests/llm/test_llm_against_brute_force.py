@@ -61,7 +61,9 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
 
 
-def test_benchmark_words_are_those_of_occurring_windows(spark):
+@pytest.mark.parametrize("block_chars", [decontamination.BLOCK_CHARS, 150])
+def test_benchmark_words_are_those_of_occurring_windows(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
     items = [(1, prose(1, 30)), (2, prose(2, 13)), (3, "ONLY four short words"), (4, None), (5, "!!"), (2, prose(2, 13)), (6, prose(1, 30))]
     cut = prose(1, 30).split()
     texts = [*ODD_TEXTS, prose(1, 30).upper(), " ".join(cut[5:17]), " ".join(cut[5:18]), " ".join(["the", *cut[3:20], "end"]) + " only, four! short words",
@@ -83,7 +85,11 @@ def test_benchmark_words_are_those_of_occurring_windows(spark):
     rows = decontamination.find_benchmark_text(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
     got = {r["doc_id"]: (r["n_words"], [w for s in r["spans"] for w in range(s["first"], s["last"])], r["items"]) for r in rows}
     assert got == want
-    assert all(r["n_hit"] == len(want[r["doc_id"]][1]) for r in rows)
+    assert len(rows) == len(texts) and all(r["n_hit"] == len(want[r["doc_id"]][1]) for r in rows)
+    docs = documents(spark, texts)
+    kept = decontamination.drop_contaminated(docs.union(docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    clean = [i for i, (n, hit, _) in want.items() if not hit or 20 * len(hit) < n]
+    assert sorted(r["doc_id"] for r in kept) == sorted(clean * 2)
 
 
 def test_packed_pieces_hold_each_token_once(spark):
