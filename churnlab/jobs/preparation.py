@@ -70,11 +70,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country and gender indicators with levels learned on records extracted before 2026."""
     df = customer_records(spark, data_dir)
     fit = df.where(F.col("extracted_at") < F.lit(ONE_HOT_FIT_BEFORE))
-    geo = preparation.levels(fit, "Geography")
-    gender = preparation.levels(fit, "Gender")
-    return df.select(*presets.RECORD_ID,
-                     preparation.one_hot("Geography", geo).alias("geography_onehot"),
-                     preparation.one_hot("Gender", gender).alias("gender_onehot"))
+    names = {"Geography": "geography_onehot", "Gender": "gender_onehot"}
+    return preparation.one_hot(df, fit, names).select(*presets.RECORD_ID, *names.values())
 
 
 ONE_HOT_ENCODE_SQL = """
@@ -94,8 +91,7 @@ FROM customer_records, lv
 def label_encode_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender as its zero-based position among the sorted levels."""
     df = customer_records(spark, data_dir)
-    lv = preparation.levels(df, "Gender")
-    return df.select(*presets.RECORD_ID, "Gender", preparation.label_code("Gender", lv).alias("gender_code"))
+    return preparation.label_codes(df, "Gender", "gender_code").select(*presets.RECORD_ID, "Gender", "gender_code")
 
 
 LABEL_ENCODE_GENDER_SQL = """

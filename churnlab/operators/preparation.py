@@ -7,17 +7,13 @@ expressions, so the same code runs on any number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.operators import ranking
-from churnlab.session import bounded_rows
-
-# Most levels a categorical column may have to be one-hot encoded inline.
-MAX_LEVELS = 10_000
 
 
 def _is_numeric(dt: T.DataType) -> bool:
@@ -98,25 +94,29 @@ def standardize(df: DataFrame, cols: Sequence[str], fit: DataFrame | None = None
     return out.withColumns(exprs).drop(*[f"__z_{c}" for c in cols])
 
 
-def levels(fit: DataFrame, col: str, limit: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-NULL values of a column in binary string order."""
-    rows = bounded_rows(fit.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("v"))
-                        .distinct(), limit)
-    if rows is None:
-        raise ValueError(f"{col} has more than {limit} levels")
-    return sorted((r["v"] for r in rows), key=lambda s: s.encode("utf-8"))
+def one_hot(df: DataFrame, fit: DataFrame, cols: Mapping[str, str]) -> DataFrame:
+    """Add an array per column with a 1 at the value's level and 0 elsewhere.
+
+    ``cols`` maps columns to the names of their arrays. Levels are the distinct
+    non-NULL values in ``fit`` in binary string order; NULL or unseen values give
+    all zeros.
+    """
+    levels = fit.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(f"__levels_{c}") for c in cols])
 
+    def indicators(c: str) -> Column:
+        return F.transform(f"__levels_{c}", lambda v: F.when(F.col(c).cast("string") == v, 1).otherwise(0))
 
-def one_hot(col: str, lvls: Sequence[str]) -> Column:
-    """Array with a 1 at the value's level and 0 elsewhere; NULL or unseen gives all zeros."""
-    x = F.col(col).cast("string")
-    return F.array(*[F.when(x == F.lit(v), 1).otherwise(0) for v in lvls]) if lvls else F.array().cast("array<int>")
+    out = df.crossJoin(F.broadcast(levels)).withColumns({name: indicators(c) for c, name in cols.items()})
+    return out.drop(*[f"__levels_{c}" for c in cols])
 
 
-def label_code(col: str, lvls: Sequence[str]) -> Column:
-    """Zero-based position of the value among sorted levels; NULL for NULL."""
-    arr = F.array(*[F.lit(v) for v in lvls])
-    return F.when(F.col(col).isNotNull(), (F.array_position(arr, F.col(col).cast("string")) - 1).cast("int"))
+def label_codes(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``: the zero-based position of the value among the sorted levels; NULL for NULL."""
+    levels = (df.select(F.col(col).cast("string").alias("__level")).where("__level IS NOT NULL").distinct()
+              .withColumns({"__all": F.lit(0), "__one": F.lit(1)}))
+    codes = ranking.running_sums(levels, ["__all"], "__level", ["__one"])
+    codes = codes.select("__level", (F.col("cum___one") - 1).cast("int").alias(out))
+    return df.join(codes, F.col(col).cast("string") == F.col("__level"), "left").drop("__level")
 
 
 def balanced_weights(df: DataFrame, target: str) -> DataFrame:
@@ -142,16 +142,16 @@ def stratified_folds(df: DataFrame, target: str, k: int = 5, seed: int = 42) ->
     return ranking.stratified_folds(df, target, k, seed)
 
 
-def multi_levels(fit: DataFrame, cols: Sequence[str], limit: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL text values of several columns, from one distinct pass."""
+def multi_levels(fit: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-NULL text values of several columns, from one distinct pass.
+
+    For encodings with a column per level, whose names the query plan has to list.
+    """
     wide = fit.select(*[F.col(c).cast("string").alias(c) for c in cols])
     pairs = (wide.unpivot([], list(cols), "column", "value").where(F.col("value").isNotNull())
              .distinct())
-    rows = bounded_rows(pairs, limit * max(len(cols), 1))
-    if rows is None:
-        raise ValueError("too many levels to encode inline")
     out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
+    for r in pairs.collect():
         out[r["column"]].append(r["value"])
     return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
 

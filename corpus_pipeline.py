@@ -15,7 +15,8 @@ from churnlab.llm.language import fit_language_model, keep_identified
 from churnlab.llm.near_duplicates import near_duplicate_groups
 from churnlab.llm.packing import default_tokenizer, pack_documents, piece_digests
 from churnlab.llm.secrets import default_ranks, redact_secrets
-from churnlab.llm.tables import DOCUMENT_COLUMNS, id_remainder, read_table, stored
+from churnlab.llm.tables import DOCUMENT_COLUMNS, id_remainder, read_table
+from churnlab.session import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -99,8 +99,7 @@ def test_column_roles_binary_and_constant(spark):
 
 def test_unseen_level_encodes_to_zeros(spark):
     fit = _one_col(spark, ["a", "b"], "string", "c")
-    lv = preparation.levels(fit, "c")
-    out = _one_col(spark, ["z", None, "b"], "string", "c").select(preparation.one_hot("c", lv).alias("v")).collect()
+    out = preparation.one_hot(_one_col(spark, ["z", None, "b"], "string", "c"), fit, {"c": "v"}).collect()
     assert [r["v"] for r in out] == [[0, 0], [0, 0], [0, 1]]
 
 
@@ -117,3 +116,11 @@ def test_gate_fails_in_order(spark):
     df = spark.createDataFrame([(0, None)], "Age int, CustomerId bigint")
     with pytest.raises(quality.QualityError, match="not_null"):
         quality.quality_gate(df, "t", ["CustomerId"], [("Age", "<= 0")], fail_on_error=True)
+
+
+def test_encodings_have_no_level_limit(spark):
+    many = spark.range(10_001).select(F.format_string("%05d", "id").alias("c"))
+    codes = preparation.label_codes(many.union(spark.sql("SELECT CAST(NULL AS STRING)")), "c", "code").collect()
+    assert len(codes) == 10_002 and all(r["code"] == (None if r["c"] is None else int(r["c"])) for r in codes)
+    row = preparation.one_hot(many.where("c = '00007'"), many, {"c": "v"}).first()
+    assert len(row["v"]) == 10_001 and row["v"][7] == sum(row["v"]) == 1
