@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab import presets
-from churnlab.operators import evaluation
+from churnlab.operators import evaluation, ranking
+from churnlab.operators.current import latest_records
 from churnlab.sources.tables import customer_records, model_scores
 
 _BY = ["model_name", "split"]
@@ -164,3 +165,46 @@ WITH s AS (
 a AS ({_AUC_SQL.format(by='', src='s', part='1')})
 SELECT m.*, a.auc FROM m, a
 """
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leavers and balance that a campaign reaches if it contacts customers from the highest score down.
+
+    Customers are cut into tenths by score, equal scores by id; the first tenth is the riskiest.
+    """
+    scores = model_scores(spark, data_dir).where(F.col("score").isNotNull())
+    group = ["model_name", "split"]
+    ranked = ranking.row_numbers(scores, group, [F.desc("score"), F.asc("CustomerId")], "r")
+    sizes = scores.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    # Whole numbers only, so that tenths end exactly where they should.
+    tenth = F.expr("CAST((10 * r + n - 1) DIV n AS INT)")
+    balances = latest_records(customer_records(spark, data_dir)).select("CustomerId", "Balance")
+    tenths = (ranked.join(sizes, group).withColumn("tenth", tenth).join(balances, "CustomerId", "left")
+              .groupBy(*group, "tenth").agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("label") == 1).alias("leavers"),
+                                            F.sum("Balance").alias("balance")))
+    whole = Window.partitionBy(*group)
+    leavers, customers = F.sum("leavers").over(whole), F.sum("customers").over(whole)
+    return tenths.select(
+        *group, "tenth", "customers", "leavers",
+        F.try_divide(F.col("leavers") / F.col("customers"), leavers / customers).alias("lift"),
+        F.try_divide(100.0 * F.sum("leavers").over(whole.orderBy("tenth")), leavers).alias("reached_pct"), "balance")
+
+
+CAMPAIGN_REACH_SQL = """
+WITH cur AS (
+  SELECT CustomerId, Balance FROM customer_records WHERE CustomerId IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY CustomerId ORDER BY extracted_at DESC, loaded_at DESC, source_file DESC, RowNumber DESC) = 1
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY model_name, split ORDER BY score DESC, CustomerId) AS r,
+         COUNT(*) OVER (PARTITION BY model_name, split) AS n
+  FROM model_scores WHERE score IS NOT NULL
+), t AS (
+  SELECT model_name, split, ((10 * r + n - 1) // n)::INTEGER AS tenth, COUNT(*)::BIGINT AS customers,
+         COUNT_IF(label = 1)::BIGINT AS leavers, SUM(Balance) AS balance
+  FROM ranked LEFT JOIN cur USING (CustomerId) GROUP BY ALL
+)
+SELECT model_name, split, tenth, customers, leavers,
+       (leavers / customers) / NULLIF(SUM(leavers) OVER g / SUM(customers) OVER g, 0) AS lift,
+       100.0 * SUM(leavers) OVER (PARTITION BY model_name, split ORDER BY tenth) / NULLIF(SUM(leavers) OVER g, 0) AS reached_pct, balance
+FROM t WINDOW g AS (PARTITION BY model_name, split)
+"""

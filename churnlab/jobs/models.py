@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +130,14 @@ def train_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained_families(spark, data_dir)[0]
 
 
+def trained_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of each trained family on the held-out rows."""
+    trained_families(spark, data_dir)
+    _, tuned_all, data = _TRAINED[_training_key(spark, data_dir)]
+    tests = [_test_report(tuned, data).withColumn("model", F.lit(family)) for family, tuned in tuned_all.items()]
+    return evaluation.confusion_counts(reduce(DataFrame.unionByName, tests), ["model"], label="Exited")
+
+
 def score_current_customers(spark: SparkSession, data_dir: str,
                             run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Score every current customer with the family of highest test recall; written as a dated table."""

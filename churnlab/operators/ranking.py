@@ -113,6 +113,29 @@ def seeded_split(df: DataFrame, test_size: float, seed: int) -> DataFrame:
     return whole.where(h != cut).unionByName(again)
 
 
+def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], out: str) -> DataFrame:
+    """Add ``out``: the row's number, from 1, within its ``by`` group in the given order."""
+    ranged = order_ranges(df, by, order)
+    within = Window.partitionBy(*by, RANGE).orderBy(*order)
+    numbered = _with_earlier(ranged, by, {"__before": F.count(F.lit(1))})
+    return numbered.withColumn(out, F.col("__before") + F.row_number().over(within)).drop("__before", RANGE)
+
+
+def with_neighbour(ranged: DataFrame, by: Sequence[str], order: str, value: str, out: str, step: int) -> DataFrame:
+    """Add ``out``: ``value`` of the row before (``step`` -1) or after (1) this one in its ``by`` group.
+
+    ``ranged`` comes from ``order_ranges``; ``order`` is unique within a group. At the
+    edge of a range, the value is that of the nearest row in the neighbouring range.
+    """
+    within = Window.partitionBy(*by, RANGE).orderBy(order)
+    nearest = (F.max_by if step < 0 else F.min_by)(F.struct(F.col(value).alias("v")), order)
+    edges = (ranged.groupBy(*by, RANGE).agg(nearest.alias("__edge"))
+             .withColumn("__edge", F.lag("__edge", -step).over(Window.partitionBy(*by).orderBy(RANGE))))
+    near = F.lag(F.struct(F.col(value).alias("v")), -step).over(within)
+    return (ranged.withColumn("__near", near).join(edges, [*by, RANGE], "left")
+            .withColumn(out, F.coalesce("__near", "__edge")["v"]).drop("__near", "__edge"))
+
+
 def stratified_folds(df: DataFrame, target: str, k: int, seed: int) -> DataFrame:
     """Add ``fold`` (0..k-1) so that fold sizes differ by at most one within each class.
 
@@ -121,8 +144,5 @@ def stratified_folds(df: DataFrame, target: str, k: int, seed: int) -> DataFrame
     random key, which is stored with the ranges. A missing class is a class.
     """
     keyed = df.withColumns({"__h": F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), "__tie": F.rand(seed)})
-    ranged = order_ranges(keyed, [target], ["__h", "__tie"])
-    within = Window.partitionBy(target, RANGE).orderBy("__h", "__tie")
-    out = _with_earlier(ranged, [target], {"__before": F.count(F.lit(1))})
-    return (out.withColumn("fold", ((F.col("__before") + F.row_number().over(within) - 1) % k).cast("int"))
-            .drop("__h", "__tie", "__before", RANGE))
+    numbered = row_numbers(keyed, [target], ["__h", "__tie"], "__number")
+    return numbered.withColumn("fold", ((F.col("__number") - 1) % k).cast("int")).drop("__h", "__tie", "__number")

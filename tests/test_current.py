@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.jobs import current as jobs
+from churnlab.jobs import evaluation
 from churnlab.operators.current import latest_records, merge_batches, merged_records
 from churnlab.sources.tables import CUSTOMER_RECORDS_SCHEMA, customer_records
 from duck_checks import assert_same_rows, duck_query
@@ -36,3 +37,17 @@ def test_merge_order_and_repeat(spark, odd_dir, tmp_path):
     merge_batches(early, table, F.lit(1))
     assert sorted(map(tuple, merged_records(spark, table, CUSTOMER_RECORDS_SCHEMA).collect()), key=repr) == once
     assert once == sorted(map(tuple, latest_records(records).collect()), key=repr)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("job,sql", [(jobs.customer_history, jobs.CUSTOMER_HISTORY_SQL),
+                                     (jobs.monthly_churn_flow, jobs.MONTHLY_CHURN_FLOW_SQL),
+                                     (evaluation.campaign_reach, evaluation.CAMPAIGN_REACH_SQL)])
+def test_history_flow_and_reach_match_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    # Ranges stay apart, so that states also meet at their edges.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_same_rows(job(spark, data_dir), duck_query(data_dir, sql))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
