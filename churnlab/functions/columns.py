@@ -55,8 +55,3 @@ def map_labels(c: Column | str, mapping: Mapping, keep_unmapped: bool = False) -
 def as_text(c: Column | str) -> Column:
     """A value as text; integers in plain decimal."""
     return col(c).cast("string")
-
-
-def round_half_up(c: Column | str, places: int) -> Column:
-    """Round half away from zero, as a double."""
-    return F.round(col(c), places).cast("double")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +139,23 @@ def trained_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_counts(reduce(DataFrame.unionByName, tests), ["model"], label="Exited")
 
 
+def cv_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated recall of every setting tried in the model search, per fold and on average.
+
+    One row per family and setting; ``rank`` 1 marks the highest mean recall
+    of a family, and equal means share a rank.
+    """
+    rows = []
+    for family, tuned in trained_families(spark, data_dir)[1].items():
+        means = [fmean(recalls) for _, recalls in tuned.candidates]
+        for i, (setting, recalls) in enumerate(tuned.candidates):
+            rows.append((family, i + 1, modeling.params_json(setting), *recalls, means[i], pstdev(recalls),
+                         1 + sum(m > means[i] for m in means)))
+    folds = ", ".join(f"recall_fold_{k + 1} double" for k in range(modeling.FOLDS))
+    return spark.createDataFrame(rows, f"family string, candidate int, params string, {folds}, "
+                                       "mean_recall double, std_recall double, rank int")
+
+
 def score_current_customers(spark: SparkSession, data_dir: str,
                             run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Score every current customer with the family of highest test recall; written as a dated table."""

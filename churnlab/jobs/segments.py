@@ -6,12 +6,12 @@ compare exactly, so text variants such as ``france`` form their own rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab import presets
 from churnlab.functions import binning
-from churnlab.functions.columns import utc_month
+from churnlab.functions.columns import map_labels, utc_month
 from churnlab.operators import quantiles, segments
 from churnlab.sources.tables import customer_records
 
@@ -72,11 +72,14 @@ def churn_by_products(spark: SparkSession, data_dir: str) -> DataFrame:
 CHURN_BY_PRODUCTS_SQL = _profile_sql("NumOfProducts", "NumOfProducts")
 
 
+def activity_label() -> Column:
+    """``active`` or ``inactive``; NULL for any other code."""
+    return map_labels("IsActiveMember", {0: "inactive", 1: "active"})
+
+
 def churn_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and balance profile of active against inactive members."""
-    activity = (F.when(F.col("IsActiveMember") == 0, "inactive")
-                .when(F.col("IsActiveMember") == 1, "active"))
-    return segments.segment_profile(customer_records(spark, data_dir), activity, "activity")
+    return segments.segment_profile(customer_records(spark, data_dir), activity_label(), "activity")
 
 
 CHURN_BY_ACTIVITY_SQL = _profile_sql(

@@ -202,6 +202,15 @@ def wide_table(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_R
     return features.refinement_features(wide)
 
 
+def pruned_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table without the features that repeat others; what models are built from."""
+    return features.prune_features(wide_table(spark, data_dir)).select(
+        *abt_plan.ABT_COLUMNS, *abt_plan.REFINED_ADDED)
+
+
+PRUNED_FEATURES_SQL = f"WITH {REFINED_SQL_CTE}\nSELECT * EXCLUDE (refined_date) FROM refined"
+
+
 def correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide-table features strongly correlated (|r| > 0.85) with an earlier column."""
     return features.correlated_features(wide_table(spark, data_dir), CORRELATION_SCREEN_COLUMNS, 0.85)

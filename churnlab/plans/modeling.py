@@ -21,14 +21,15 @@ from __future__ import annotations
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from statistics import fmean
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -269,6 +270,7 @@ class TunedModel:
     mean_cv_recall: float
     model: object           # fitted classifier (on assembled features)
     pipeline: PipelineModel  # raw rows -> scores
+    candidates: list[tuple[dict, list[float]]]  # each setting tried, with its recall (%) on every fold
 
 
 def score_column(family: Family) -> F.Column:
@@ -296,13 +298,18 @@ def tune(data: PreparedData, family_name: str, seed: int = SEED, parallelism: in
     maps = [fam.params(est, s, cv_wsum) for s in settings]
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="recallByLabel", metricLabel=1.0)
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=FOLDS, foldCol="fold", parallelism=parallelism, seed=seed)
     train = data.train.cache() if cache else data.train
+
+    def fold_recall(params: dict, fold: int) -> float:
+        model = est.fit(train.where(F.col("fold") != fold), params)
+        return 100.0 * evaluator.evaluate(model.transform(train.where(F.col("fold") == fold)))
+
     try:
-        cv_model = cv.fit(train)
-        metrics = list(cv_model.avgMetrics)
-        best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+        with ThreadPoolExecutor(parallelism) as pool:
+            running = [[pool.submit(fold_recall, m, k) for k in range(FOLDS)] for m in maps]
+            recalls = [[r.result() for r in folds] for folds in running]
+        means = [fmean(r) for r in recalls]
+        best = means.index(max(means))
         final = est.copy(fam.params(est, settings[best], data.weight_sum)).fit(train)
     finally:
         if cache:
@@ -310,7 +317,7 @@ def tune(data: PreparedData, family_name: str, seed: int = SEED, parallelism: in
     feats = [f"f_{n}" for n in data.encoder.feature_names()]
     pipeline = PipelineModel(stages=[SQLTransformer(statement=data.encoder.statement()),
                                      VectorAssembler(inputCols=feats, outputCol="features"), final])
-    return TunedModel(family_name, settings[best], 100.0 * metrics[best], final, pipeline)
+    return TunedModel(family_name, settings[best], means[best], final, pipeline, list(zip(settings, recalls)))
 
 
 def scored(tuned: TunedModel, df: DataFrame) -> DataFrame:

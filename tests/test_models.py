@@ -64,6 +64,21 @@ def test_train_models_laws(spark, small_dir, tmp_path):
     PipelineModel.load(f"{work}/models/linear_svm")
 
 
+def test_candidate_scores_laws(spark, small_dir):
+    rows = models.cv_candidate_scores(spark, small_dir).collect()
+    best = {r["model"]: r["best_params"] for r in models.train_churn_models(spark, small_dir).collect()}
+    for family in modeling.FAMILIES:
+        own = [r for r in rows if r["family"] == family]
+        assert [r["candidate"] for r in own] == list(range(1, 11))
+        assert len({r["params"] for r in own}) == 10
+        assert best[family] in {r["params"] for r in own if r["rank"] == 1}
+        for r in own:
+            folds = [r[f"recall_fold_{k}"] for k in range(1, 6)]
+            assert all(0 <= x <= 100 for x in folds)
+            assert abs(r["mean_recall"] - sum(folds) / 5) < 1e-9
+            assert r["rank"] == 1 + sum(o["mean_recall"] > r["mean_recall"] for o in own)
+
+
 def test_score_current_customers_laws(spark, small_dir):
     from churnlab.jobs.current import current_customers
     from churnlab.operators import evaluation

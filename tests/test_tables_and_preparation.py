@@ -81,6 +81,12 @@ def test_folds_balanced(spark, odd_dir):
         assert max(sizes) - min(sizes) <= 1
 
 
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_pruned_features(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(tables.pruned_features(spark, data_dir), duck_query(data_dir, tables.PRUNED_FEATURES_SQL))
+
+
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
 def test_formatted_report(spark, request, which):
     data_dir = request.getfixturevalue(which)
