@@ -28,13 +28,14 @@ from churnlab.llm.words import NON_SPACE, hashed_words, mix, text_slices, utf8
 from churnlab.session import stored
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 20, 6
+HASHES = 120
+BAND_MISS = 1e-4
 BATCH_HASHES = 12
 MISS_PROBABILITY = 1e-6
 BLOCK_ROWS = 1024
 _SLICE_BYTES = 4 << 20
 _PLACES = np.random.default_rng(5).integers(1 << 62, size=SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PERMUTE = np.random.default_rng(11).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PERMUTE = np.random.default_rng(11).integers(1 << 62, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray):
@@ -67,13 +68,27 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _sketches(texts: DataFrame) -> DataFrame:
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands the hashes are cut into, and the hashes in each.
+
+    Longer bands give fewer false candidates. They are as long as they can be
+    while a pair at the threshold shares no band with a chance of at most
+    ``BAND_MISS``, which holds from 8 percent up.
+    """
+    rows = 1
+    while rows < HASHES and (1 - (percent / 100) ** (rows + 1)) ** (HASHES // (rows + 1)) <= BAND_MISS:
+        rows += 1
+    return HASHES // rows, rows
+
+
+def _sketches(texts: DataFrame, percent: int) -> DataFrame:
     """Set size, set fingerprint, signature and band keys of each text."""
+    n_bands, rows = band_shape(percent)
 
     def sketch(batch):
         data, offsets = utf8(batch.column(1))
         sizes, one, two, signatures, keys = [], [], [], [], []
-        bands = np.arange(BANDS, dtype=np.uint64)
+        bands = np.arange(n_bands, dtype=np.uint64)
         for top, bottom in text_slices(data, offsets, _SLICE_BYTES):
             part = offsets[top:bottom + 1]
             for shingles in shingle_sets(data[part[0]:part[-1]], part - part[0]):
@@ -83,7 +98,7 @@ def _sketches(texts: DataFrame) -> DataFrame:
                 if len(shingles):
                     lowest = signature(shingles)
                     signatures.append((mix(lowest) >> np.uint64(48)).astype("<u2").tobytes())
-                    mixed = mix(lowest.reshape(BANDS, ROWS) + np.arange(ROWS, dtype=np.uint64))
+                    mixed = mix(lowest[:n_bands * rows].reshape(n_bands, rows) + np.arange(rows, dtype=np.uint64))
                     keys.append(mix(mixed.sum(axis=1, dtype=np.uint64) + bands).astype(np.int64))
                 else:
                     signatures.append(None)
@@ -105,7 +120,7 @@ def fewest_agreements(threshold: float, miss: float) -> list[tuple[int, int]]:
     a binomial sum. Fewer agreements than returned leave less than ``miss``.
     """
     needed = []
-    for n in range(BATCH_HASHES, BANDS * ROWS + 1, BATCH_HASHES):
+    for n in range(BATCH_HASHES, HASHES + 1, BATCH_HASHES):
         mass, m = 0.0, -1
         while mass < miss:
             m += 1
@@ -125,7 +140,7 @@ def _alike(left: np.ndarray, right: np.ndarray, needed: list[tuple[int, int]]) -
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(len(column), BANDS * ROWS)
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(len(column), HASHES)
 
 
 def _prune(pairs: DataFrame, classes: DataFrame, needed: list[tuple[int, int]]) -> DataFrame:
@@ -215,7 +230,7 @@ def _across_groups(buckets: DataFrame, classes: DataFrame, groups: DataFrame, sh
     def links(table: pa.Table):
         side, key, ids, group = (table[n].to_numpy() for n in ("side", "key", "id", "component"))
         signatures = _matrix(table["signature"].combine_chunks())
-        keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+        keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].combine_chunks()]
         middle = int(np.searchsorted(side, 1))
         for x in range(middle):
@@ -223,7 +238,7 @@ def _across_groups(buckets: DataFrame, classes: DataFrame, groups: DataFrame, sh
             first = keys[other, (keys[other] == keys[x]).argmax(axis=1)]
             other = other[first == key[x]]
             linked = set()
-            for y in other[_alike(np.broadcast_to(signatures[x], (len(other), BANDS * ROWS)), signatures[other], needed)]:
+            for y in other[_alike(np.broadcast_to(signatures[x], (len(other), HASHES)), signatures[other], needed)]:
                 if group[y] not in linked and _overlap(sets[x], sets[y], percent):
                     linked.add(group[y])
                     yield min(ids[x], ids[y]), max(ids[x], ids[y])
@@ -265,7 +280,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     belong to one group only if their texts say so.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(_sketches(texts), "sketches")
+    sketches = stored(_sketches(texts, percent), "sketches")
     same = ["size", "one", "two"]
     sets = sketches.filter("size > 0")
     classes = stored(sets.groupBy(*same).agg(F.min(F.struct("id", "signature", "keys")).alias("c"))

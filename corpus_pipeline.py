@@ -26,8 +26,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
+    """Keep the document with the smallest id of each group that shares 80 percent of its shingles."""
+    groups = near_duplicate_groups(docs, percent=80)
     first = groups.filter("doc_id = component_id").select("doc_id")
     return docs.select(DOCUMENT_COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 

@@ -49,6 +49,15 @@ def test_stages_take_out_what_they_should(spark, corpus):
     assert "hunter2" not in hidden["text"] and "[secret]" in hidden["text"]
 
 
+def test_copies_that_share_four_fifths_are_dropped(spark, corpus):
+    words = prose(ENGLISH, 7, 200).split()
+    # Four changed words take 20 of 196 shingles: 176 of 216 are common, or 81 percent.
+    changed = [f"new{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(words)]
+    rows = [(i, " ".join(text), "en", "web", 1, 1, "k", 1) for i, text in enumerate((words, changed))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), corpus)
+    assert [r["doc_id"] for r in kept.collect()] == [0]
+
+
 def test_run_packs_what_is_left(spark, corpus):
     ids = {r["doc_id"] for r in corpus_pipeline.run(spark, corpus).select("doc_id").distinct().collect()}
     assert ids == {*range(1, 41), 56, 57}

@@ -55,6 +55,13 @@ def test_near_duplicates_link_all_similar_texts(spark):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_bands_find_pairs_at_any_threshold():
+    assert near_duplicates.band_shape(85) == (20, 6)
+    for percent in range(8, 101):
+        bands, rows = near_duplicates.band_shape(percent)
+        assert bands * rows <= near_duplicates.HASHES and (1 - (percent / 100) ** rows) ** bands <= 1e-4
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
