@@ -78,10 +78,11 @@ def _spans(column: pa.Array, coder) -> list[list[tuple[int, int, int]]]:
     hold any.
     """
     data, offsets = utf8(column)
-    run = np.concatenate([[False], _RUN_BYTES[data], [False]])
+    # A gap between texts keeps runs from going on in the next one.
+    run = np.concatenate([[False], np.insert(_RUN_BYTES[data], offsets[1:-1], False), [False]])
     edges = np.flatnonzero(run[1:] != run[:-1])
     long_run = edges[::2][edges[1::2] - edges[::2] >= SHORTEST_RUN]
-    maybe = set((np.searchsorted(offsets, long_run, "right") - 1).tolist())
+    maybe = set((np.searchsorted(offsets[:-1] + np.arange(len(column)), long_run, "right") - 1).tolist())
     found = []
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
         raw = data[a:b].tobytes()

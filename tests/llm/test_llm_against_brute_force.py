@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from churnlab.llm import decontamination, near_duplicates, packing, secrets, token_counts, vector_search, warc
@@ -143,6 +144,14 @@ def test_secrets_are_found_and_hidden(spark):
     assert hidden[n + 1] == "key [secret], digest [secret]"
 
 
+def test_secrets_at_the_start_of_a_text_do_not_depend_on_its_neighbours():
+    # All credentials are made up for this test.
+    keys = ["AKIA" + "Q7" * 9, "0f" * 16, "xK9vQ2mZr7TbW4nLp0YsHd8Gf3Jc"]
+    texts = ["ends in a letter", keys[0], "", None, keys[1], keys[2] + " and more", "é", keys[1]]
+    found = secrets._spans(pa.array(texts), secrets.encoding(secrets.default_ranks()))
+    assert found == [[], [(0, 1, 22)], [], [], [(0, 2, 32)], [(0, 3, 28)], [], [(0, 2, 32)]]
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é</p>" * 300
     pages = [(1, "http://a b", big), (2, "u", big), (3, None, None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", big), (7, "u", big)]
