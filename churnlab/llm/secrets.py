@@ -24,6 +24,7 @@ from churnlab.llm.words import byte_class, utf8
 KINDS = ["assign", "access", "hex", "random"]
 SHORTEST_RUN = 20
 CHARS_PER_TOKEN = 2.0
+WORD_CHARS_PER_TOKEN = 3.0
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
@@ -32,6 +33,8 @@ _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Random by nature but public: hexadecimal digests of the usual lengths, UUIDs, and plain numbers.
 _KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+=/_-]+)", re.I)
+#: What a run is made of: identifiers, which are kept whole, separators, and what stands between them.
+_PART = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[/=_-]+|[^/=_-]+", re.I)
 _RUN_BYTES = byte_class((43, 43), (45, 45), (47, 57), (61, 61), (65, 90), (95, 95), (97, 122))
 #: How text is cut before the vocabulary applies.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,19 +58,47 @@ def is_random(string: str, coder) -> bool:
     return kinds > 1 and not _KNOWN.fullmatch(string) and len(string) <= CHARS_PER_TOKEN * len(coder.encode_ordinary(string))
 
 
+def random_spans(run: str, coder) -> list[tuple[int, int]]:
+    """Where a run of key characters is random: all of it, or stretches of its parts.
+
+    Ordinary words joined to a key, as in a path, raise the characters per
+    token of the whole. A key may hold separators itself, so neighbouring parts
+    that are not clearly words are judged together, and then without those that
+    may be words.
+    """
+    if len(run) < SHORTEST_RUN:
+        return []
+    if is_random(run, coder):
+        return [(0, len(run))]
+    parts = [(*m.span(), len(m[0]) / len(coder.encode_ordinary(m[0])), len(m[0]) >= SHORTEST_RUN and _KNOWN.fullmatch(m[0]))
+             for m in _PART.finditer(run)]
+    found: list[tuple[int, int]] = []
+    for limit in (WORD_CHARS_PER_TOKEN, CHARS_PER_TOKEN):
+        start = 0
+        for a, b, chars, public in [*parts, (len(run), len(run), 0.0, True)]:
+            if public or chars > limit:
+                part = run[start:a]
+                if len(part) >= SHORTEST_RUN and is_random(part, coder) and not any(x < a and start < y for x, y in found):
+                    found.append((a - len(part.lstrip("/=_-")), a))
+                start = b
+    return found
+
+
 def secret_spans(text: str, coder) -> list[tuple[int, int, int]]:
     """Start, kind and end of each secret in code points, in order of start.
 
     Shapes are matched from the left without overlap within a kind. A random
-    string is added only where no shape matched.
+    string is added only where no shape matched, beside a shape too.
     """
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     shaped = sorted(found)
     for m in _RUN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in shaped) and is_random(m[0], coder):
-            found.append((m.start(), 3, m.end()))
+        at = m.start()
+        for a, b in [*((a, b) for a, _, b in shaped if a < m.end() and at < b), (m.end(), m.end())]:
+            found += [(at + x, 3, at + y) for x, y in random_spans(text[at:max(at, a)], coder)]
+            at = max(at, b)
     return sorted(found)
 
 

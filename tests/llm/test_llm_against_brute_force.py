@@ -7,6 +7,7 @@ import io
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -152,6 +153,20 @@ def test_secrets_at_the_start_of_a_text_do_not_depend_on_its_neighbours():
     assert found == [[], [(0, 1, 22)], [], [], [(0, 2, 32)], [(0, 3, 28)], [], [(0, 2, 32)]]
 
 
+def test_words_joined_to_a_key_do_not_hide_it():
+    # All credentials are made up for this test.
+    coder, pick = secrets.encoding(secrets.default_ranks()), random.Random(5)
+    for symbols in (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "_-"):
+        for before in ("/api/v1/customers/payments/notifications/", "session_identifier=", "AKIA" + "Q7" * 9 + "/"):
+            for _ in range(200):
+                key = "x" + "".join(pick.choices(symbols, k=22)) + "7"
+                text = f"see {before}{key}/customers now"
+                spans = [(a, b) for a, kind, b in secrets.secret_spans(text, coder) if kind == 3]
+                assert any(a <= text.index(key) and b >= text.index(key) + len(key) for a, b in spans), text
+    for public in ("123e4567-e89b-12d3-a456-426614174000", "D41D8CD98F00B204E9800998ECF8427E", "2024-01-15-10-30-00-000"):
+        assert not secrets.secret_spans(f"/customers/payments/notifications/documents/identifier={public}/customers/payments", coder)
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é</p>" * 300
     pages = [(1, "http://a b", big), (2, "u", big), (3, None, None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", big), (7, "u", big)]
