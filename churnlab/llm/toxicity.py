@@ -26,7 +26,7 @@ from churnlab.llm.words import ALPHANUMERIC, hashed_word_starts, mix, text_slice
 from churnlab.session import stored
 
 DISCOUNT = 0.75
-LEAST_UNIT, LEAST_PAIR, LEAST_CONTEXT = 16, 50, 200
+EVIDENCE = 40
 STEM_BYTES = (7, 5, 4)
 EXTRA_LENGTH = 20
 MARGIN = 1.5
@@ -164,8 +164,19 @@ def corpus_contexts(docs: DataFrame, units: list[np.ndarray], text_col: str = "t
         yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(counts[some])], ["unit", "n"])
 
     rows = docs.select(text_col).mapInArrow(count, "unit long, n long").groupBy("unit").agg(F.sum("n").alias("n"))
-    known = dict(zip(*(x.tolist() for x in _columns(rows))))
-    return [np.array([known.get(u, 0) for u in keys.view(np.int64).tolist()], float) for keys in units], known.get(0, 0)
+    found, n = _columns(rows)
+    if not len(n):
+        return [np.zeros(len(keys)) for keys in units], 0
+    places = [_places(found, keys.view(np.int64)) for keys in units]
+    return [np.where(known, n[place], 0).astype(float) for place, known in places], int(n[found == 0].sum())
+
+
+def _leaning(ratio: np.ndarray, lower: np.ndarray | float, seen: np.ndarray) -> np.ndarray:
+    """Log ratios drawn towards those of the lower order, the more the less was seen.
+
+    However rare a word or pair is, it keeps a weight of its own.
+    """
+    return lower + (ratio - lower) * seen ** 2 / (seen ** 2 + EVIDENCE ** 2)
 
 
 def _beyond_margin(ratio: np.ndarray) -> np.ndarray:
@@ -192,8 +203,8 @@ def _interpolated(toxic, ordinary, all_toxic, all_ordinary, kinds, lower_toxic,
     Both classes leave the same share, so what neither has seen is neutral.
     """
     rest = np.minimum(DISCOUNT * kinds / (all_toxic + all_ordinary), 0.9)
-    return ((1 - rest) * np.maximum(toxic - DISCOUNT, 0) / all_toxic + rest * np.maximum(lower_toxic, 1e-12),
-            (1 - rest) * np.maximum(ordinary - DISCOUNT, 0) / all_ordinary + rest * np.maximum(lower_ordinary, 1e-12))
+    return ((1 - rest) * np.maximum(toxic - DISCOUNT, 0) / np.maximum(all_toxic, 1) + rest * np.maximum(lower_toxic, 1e-12),
+            (1 - rest) * np.maximum(ordinary - DISCOUNT, 0) / np.maximum(all_ordinary, 1) + rest * np.maximum(lower_ordinary, 1e-12))
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -225,7 +236,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     for k, name in enumerate(names):
         units = pairs.groupBy(*names[k:]).agg(toxic.alias("t"), ordinary.alias("o"))
         totals = units.agg(F.sum("t"), F.sum("o"), F.count_if(F.col("t") > 0) + F.count_if(F.col("o") > 0)).first()
-        levels.append((_columns(units.filter(F.col("t") + F.col("o") >= LEAST_UNIT)), totals))
+        levels.append((_columns(units), totals))
     everywhere, total = corpus_contexts(docs, [columns[0].view(np.uint64) for columns, _ in levels], text_col)
 
     # From the coarsest stems to whole words, each level leans on the next.
@@ -234,27 +245,35 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     for (columns, totals), counts in reversed(list(zip(levels, everywhere))):
         keys, t, o = columns[0].view(np.uint64), *columns[-2:]
         low_t = low_o = counts / max(total, 1)
+        lower = 0.0
         if coarser is not None:
-            stems, stem_t, stem_o, stem_counts = coarser
+            stems, stem_t, stem_o, stem_counts, stem_ratio = coarser
             place, known = _places(stems, columns[1].view(np.uint64))
             within = counts / np.maximum(stem_counts[place], 1) if len(stems) else counts
             low_t = np.where(known, stem_t[place] * within, low_t) if len(stems) else low_t
             low_o = np.where(known, stem_o[place] * within, low_o) if len(stems) else low_o
+            lower = stem_ratio[place]
         high_t, high_o = _interpolated(t, o, *totals, low_t, low_o)
-        coarser = keys, high_t, high_o, counts
-        tables.insert(0, Weights(keys, _beyond_margin(np.log(high_t / high_o))))
-
-    words, word_t, word_o, _ = coarser
-    contexts = (pairs.groupBy("v").agg(F.sum("t").alias("vt"), F.sum("o").alias("vo"), (toxic + ordinary).alias("kinds"))
-                .filter((F.col("vt") >= LEAST_CONTEXT) & (F.col("vo") >= LEAST_CONTEXT)))
-    seen = pairs.filter(F.col("t") + F.col("o") >= LEAST_PAIR).join(contexts, "v").select("v", "u0", "t", "o", "vt", "vo", "kinds")
-    seen = _columns(seen)
-    place, known = _places(words, seen[1].view(np.uint64))
-    v, w, t, o, vt, vo, followers = (x[known] for x in seen)
-    place = place[known]
-    high_t, high_o = _interpolated(t, o, vt, vo, followers, word_t[place], word_o[place])
-    gain = np.log(high_t / high_o) - np.log(word_t[place] / word_o[place])
-    model = ToxicityModel(tables, Weights(_pair_keys(v.view(np.uint64), w.view(np.uint64)), _beyond_margin(gain)))
+        ratio = _leaning(_beyond_margin(np.log(high_t / high_o)), lower, t + o)
+        coarser = keys, high_t, high_o, counts, ratio
+        tables.insert(0, Weights(keys, ratio))
+
+    order = np.argsort(coarser[0])
+    shared = docs.sparkSession.sparkContext.broadcast([x[order] for x in coarser[:3]])
+    contexts = pairs.groupBy("v").agg(F.sum("t").alias("vt"), F.sum("o").alias("vo"), (toxic + ordinary).alias("kinds"))
+
+    def gains(batch):
+        v, word, t, o, *context = (x.to_numpy() for x in batch.columns)
+        words, word_t, word_o = shared.value
+        place = np.searchsorted(words, word.view(np.uint64))
+        high_t, high_o = _interpolated(t, o, *context, word_t[place], word_o[place])
+        gain = _beyond_margin(np.log(high_t / high_o) - np.log(word_t[place] / word_o[place]))
+        keys = _pair_keys(v.view(np.uint64), word.view(np.uint64)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(_leaning(gain, 0.0, t + o).astype(np.float32))], ["pair", "gain"])
+
+    seen = pairs.join(contexts, "v").select("v", "u0", "t", "o", "vt", "vo", "kinds")
+    keys, gain = _columns(map_batches(seen, "pair long, gain float", lambda: gains).filter("gain <> 0"))
+    model = ToxicityModel(tables, Weights(keys.view(np.uint64), gain))
     _calibrate(model, learned.filter(checking), shares)
     return model
 

@@ -37,6 +37,19 @@ def test_scores_of_held_out_documents(spark, corpus_dir, job, label, least):
     assert (rows.predicted == (rows.score >= 0.3)).all()
 
 
+def test_a_fixed_phrase_of_common_words_is_learned(spark):
+    # Made-up texts: both classes use the same words, but only toxic ones say "w1 w2".
+    pick, rows = np.random.default_rng(4), []
+    for i in range(240):
+        words = [f"w{k}" for k in pick.integers(3, 40, 30)]
+        words[10:10] = ["w1", "w2"] if i % 2 else ["w1", "w3", "w2"]
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(docs, docs.filter("doc_id < 180").select("doc_id", "toxic"))
+    scores = toxicity.score_toxicity(docs, model).filter("doc_id >= 180").orderBy("doc_id").toPandas()
+    assert area(scores.score.to_numpy(), scores.doc_id.to_numpy() % 2) > 0.9
+
+
 def test_odd_texts_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", "en"), (3, "123 !?", "en"), (4, "the cat and the dog", "en"),
                                   (5, "der Hund und die Katze", "de"), (5, "der Hund und die Katze", "de")], "doc_id long, text string, lang string")
