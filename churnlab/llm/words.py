@@ -18,8 +18,10 @@ SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
+#: Leave every byte as it is.
+SAME = np.arange(256, dtype=np.uint8)
 #: Lower-case A-Z, leave every other byte as it is.
-FOLD = np.arange(256, dtype=np.uint8)
+FOLD = SAME.copy()
 FOLD[65:91] += 32
 
 
@@ -68,18 +70,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
+                 letters: np.ndarray = FOLD) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and where each row's words begin.
 
     Row ``i`` has words ``bounds[i]`` to ``bounds[i + 1]``. A word never spans
     two rows. Equal words have equal hashes everywhere, in any process.
+    ``letters`` says as which byte each byte counts.
     """
-    (hashes,), bounds = hashed_word_starts(data, offsets, table, ())
+    (hashes,), bounds = hashed_word_starts(data, offsets, table, (), letters)
     return hashes, bounds
 
 
 def hashed_word_starts(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
-                       sizes: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray]:
+                       sizes: tuple[int, ...], letters: np.ndarray = FOLD) -> tuple[list[np.ndarray], np.ndarray]:
     """As ``hashed_words``, with hashes of each word's first bytes as well.
 
     There is one more array for each of ``sizes``; a shorter word counts whole.
@@ -105,7 +109,7 @@ def hashed_word_starts(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
         last[cuts - 1] = inside[cuts - 1]
         start, end = np.flatnonzero(first), np.flatnonzero(last)
         up, down = _powers(len(part))
-        sums = FOLD[part].astype(np.uint64)
+        sums = letters[part].astype(np.uint64)
         sums += np.uint64(1)
         sums *= up[:len(part)]
         before = sums[start]
