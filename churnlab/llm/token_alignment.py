@@ -26,7 +26,8 @@ from churnlab.session import stored
 SPACE = "▁"
 #: Documents of one bitmap.
 BLOCK = 8192
-_CACHED_PARTS = 600_000
+_CACHED_PARTS = 500_000
+_LEARNT_AT_ONCE = 10_000
 #: Inverted lists unpacked at once.
 _LISTS = 256
 _ALIGNERS: dict[tuple[str, str], "TokenAligner"] = {}
@@ -86,10 +87,17 @@ class TokenAligner(dict):
         return number
 
     def learn(self) -> None:
-        """Align the new parts, each with a space before it."""
+        """Align the new parts, a bounded number at a time, as encodings take much more room than texts."""
         parts, self.new = self.new, []
-        if not parts:
-            return
+        learnt = [self._learn(parts[at:at + _LEARNT_AT_ONCE]) for at in range(0, len(parts), _LEARNT_AT_ONCE)]
+        if learnt:
+            sizes, pairs = zip(*learnt)
+            self.sizes = np.concatenate([self.sizes, *sizes])
+            self.pairs = np.concatenate([self.pairs, *pairs])
+            self.ends = np.concatenate([[0], np.cumsum(np.maximum(self.sizes[:, 3], 0))])
+
+    def _learn(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes and linked pairs of parts, each with a space before it."""
         whole = [b" " + p.encode() for p in parts]
         ids = ([e.ids for e in self.first.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)],
                self.second.encode(parts, num_threads=1))
@@ -111,9 +119,7 @@ class TokenAligner(dict):
         sizes = np.stack([*counts, groups, np.diff(links)], axis=1)
         sizes[~np.array(same)] = -1
         self.groups += self._group_texts(token, (end_a, end_b), borders, groups)
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.pairs = np.concatenate([self.pairs, pairs])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + links[1:]])
+        return sizes, pairs
 
     def _group_texts(self, token, ends, borders: np.ndarray, groups: np.ndarray) -> list[str]:
         """``a1,a2|b1;a3|b2`` for each part, from all its groups."""
