@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from churnlab.llm import infilling, token_alignment
+from churnlab.llm import infilling, repeated_passages, token_alignment
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "a b  c\n d\te \x1c f", "%%% <P> ###", "Straße İstanbul 漢字 🎉 é", "x" * 3000, "",
              "<|endoftext|> </s> <s> text", "▁ is lost", "same text here", "same text here", "  two  spaces  "]
@@ -131,7 +131,59 @@ def test_token_links_and_their_corpus_counts(spark, tmp_path):
     assert counts == {p: (n, times[p]) for p, n in holders.items()}
 
 
+def without_repeats(texts, window=13):
+    """Words, removed words and kept words of each text, ids in order."""
+    first, result = {}, []
+    words = [re.findall("[^\x20\x09-\x0D]+", t or "") for t in texts]
+    for i, own in enumerate(words):
+        for k in range(len(own) - window + 1):
+            first.setdefault(tuple(own[k:k + window]), i)
+    for i, own in enumerate(words):
+        gone = {w for k in range(len(own) - window + 1) if first[tuple(own[k:k + window])] < i for w in range(k, k + window)}
+        result.append((len(own), len(gone), " ".join(w for k, w in enumerate(own) if k not in gone)))
+    return result
+
+
+def test_passages_of_earlier_documents_are_removed(spark, tmp_path):
+    pick = random.Random(4)
+    passages = [prose(s, pick.choice([12, 13, 14, 40, 150])) for s in range(20)]
+    texts = [*ODD_TEXTS, "a b " * 40, "b a " * 30, "A b " * 30, *passages[:3] * 3]
+    for s in range(300):
+        parts = [prose(1000 + s, pick.randrange(60)), *pick.choices(passages, k=pick.randrange(4))]
+        words = " ".join(pick.sample(parts, len(parts))).split(" ")
+        for _ in range(pick.randrange(4)):
+            words[pick.randrange(len(words))] = f"edit{pick.randrange(3)}"
+        texts.append(" ".join(words))
+    rows = repeated_passages.documents_without_repeats(spark, write_documents(spark, tmp_path, texts)).collect()
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in rows}
+    want = without_repeats(texts)
+    assert len(rows) == len(texts) and sum(n for _, n, _ in want) > 5000
+    assert got == {i: (n, gone, sha(kept)) for i, (n, gone, kept) in enumerate(want)}
+
+
+def test_rows_with_equal_or_missing_ids(spark):
+    one, two = prose(1, 40), prose(2, 40)
+    rows = [(1, one), (1, two), (1, one), (2, two), (None, one), (None, None), (3, f"{one} {two}")]
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in got) == \
+        [(0, 0, 0), (0, 40, 0), (1, 40, 0), (1, 40, 0), (1, 40, 0), (2, 40, 40), (3, 80, 80)]
+    assert {r["kept"] for r in got if r["doc_id"] == 3} == {""}
+    assert [s.asDict() for r in got if r["doc_id"] == 3 for s in r["spans"]] == [{"first": 0, "last": 80}]
+
+
+def test_matches_are_the_longest_known_passages():
+    pick = random.Random(3)
+    known = [[pick.choice([b"a", b"b", b"c"]) for _ in range(pick.randrange(30))] for _ in range(12)]
+    automaton = repeated_passages.SuffixAutomaton()
+    passages = {tuple(own[a:b]) for own in known for b in range(len(own) + 1) for a in range(b)}
+    for own in known:
+        automaton.add(own)
+    text = [pick.choice([b"a", b"b", b"c", b"d"]) for _ in range(300)]
+    assert automaton.matches(text) == [max(n for n in range(e + 1) if not n or tuple(text[e - n:e]) in passages) for e in range(1, 301)]
+
+
 def test_empty_tables(spark, tmp_path):
     path = write_documents(spark, tmp_path, [])
     assert infilling.infilled_documents(spark, path).count() == 0
     assert token_alignment.aligned_documents(spark, path).count() == 0
+    assert repeated_passages.documents_without_repeats(spark, path).count() == 0
