@@ -26,7 +26,7 @@ from churnlab.session import stored
 SPACE = "▁"
 #: Documents of one bitmap.
 BLOCK = 8192
-_CACHED_PARTS = 500_000
+_CACHED_PARTS = 400_000
 _LEARNT_AT_ONCE = 10_000
 #: Inverted lists unpacked at once.
 _LISTS = 256
