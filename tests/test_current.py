@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.functions.columns import utc_month
 from churnlab.jobs import current as jobs
 from churnlab.jobs import evaluation
 from churnlab.operators.current import latest_records, merge_batches, merged_records
@@ -39,6 +40,17 @@ def test_merge_order_and_repeat(spark, odd_dir, tmp_path):
     assert once == sorted(map(tuple, latest_records(records).collect()), key=repr)
 
 
+def test_files_of_one_batch_merged_one_by_one(spark, odd_dir, tmp_path):
+    """Several files of one month, in any order and with repeats, give what one merge of all gives."""
+    records = customer_records(spark, odd_dir).withColumn("part", F.pmod(F.xxhash64("source_file"), F.lit(4)))
+    want = sorted(map(tuple, latest_records(records.drop("part")).collect()), key=repr)
+    for name, order in (("up", [0, 1, 2, 3, 1]), ("down", [3, 3, 2, 0, 1])):
+        table = str(tmp_path / name)
+        for k in order:
+            merge_batches(records.where(F.col("part") == k).drop("part"), table, utc_month("loaded_at"))
+        assert sorted(map(tuple, merged_records(spark, table, CUSTOMER_RECORDS_SCHEMA).collect()), key=repr) == want
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", [(jobs.customer_history, jobs.CUSTOMER_HISTORY_SQL),
                                      (jobs.monthly_churn_flow, jobs.MONTHLY_CHURN_FLOW_SQL),
