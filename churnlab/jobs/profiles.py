@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlab import presets
 from churnlab.functions import binning
 from churnlab.jobs.segments import AGE_GROUP_SQL_EXPR, BALANCE_GROUPS_SQL_CTE, TENURE_GROUP_SQL_EXPR, balance_groups
-from churnlab.operators import profiling, quantiles, sampling
+from churnlab.operators import drift, profiling, quantiles, sampling
 from churnlab.sources.tables import customer_records
 from churnlab.functions.columns import utc_month
 
@@ -190,6 +190,64 @@ def histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTOGRAM_BY_CLASS_SQL = _union([_histogram_sql(c, True) for c in HISTOGRAM_BY_CLASS_COLUMNS])
 
 
+def auto_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the continuous columns by churn class, with the number of bins chosen from the data."""
+    return profiling.auto_histogram(customer_records(spark, data_dir), presets.CONTINUOUS_COLUMNS, "Exited", [0, 1],
+                                    whole=["Age", "CreditScore"])
+
+
+def _auto_histogram_sql(c: str) -> str:
+    # Values have at most two decimals, so hundredths are whole and edges exact.
+    limited = "LEAST(k, hi - lo)" if c in ("Age", "CreditScore") else "k"
+    return f"""SELECT '{c}' AS "column", bin, lo + (bin - 1) * (hi - lo) / bins AS lower, lo + bin * (hi - lo) / bins AS upper,
+       cls AS Exited, COUNT(v)::BIGINT AS n
+FROM (SELECT lo, hi, (CASE WHEN hi = lo THEN 1 ELSE {limited} END)::INTEGER AS bins
+      FROM (SELECT *, CEIL(GREATEST(CASE WHEN iqr > 0 THEN LEAST((hi - lo) * CBRT(m) / (2 * iqr), 2 * SQRT(m)) ELSE 2 * SQRT(m) END,
+                                    LOG2(m) + 1) - 1e-9) AS k
+            FROM (SELECT MIN("{c}")::DOUBLE AS lo, MAX("{c}")::DOUBLE AS hi, COUNT("{c}")::DOUBLE AS m,
+                         quantile_cont("{c}"::DOUBLE, 0.75) - quantile_cont("{c}"::DOUBLE, 0.25) AS iqr FROM customer_records)
+            WHERE m > 0)) g
+CROSS JOIN (VALUES (0), (1)) AS c(cls)
+CROSS JOIN LATERAL (SELECT unnest(range(1, bins + 1))::INTEGER AS bin) b
+LEFT JOIN (SELECT ROUND("{c}" * 100)::HUGEINT AS v, Exited AS e FROM customer_records WHERE "{c}" IS NOT NULL) r
+  ON e = cls AND (v - ROUND(lo * 100)::HUGEINT) * bins >= (bin - 1) * ROUND((hi - lo) * 100)::HUGEINT
+  AND ((v - ROUND(lo * 100)::HUGEINT) * bins < bin * ROUND((hi - lo) * 100)::HUGEINT OR bin = bins)
+GROUP BY ALL"""
+
+
+AUTO_HISTOGRAM_BY_CLASS_SQL = _union([_auto_histogram_sql(c) for c in presets.CONTINUOUS_COLUMNS])
+
+
+DRIFT_NUMBERS = ["CreditScore", "Age", "Tenure", "Balance", "NumOfProducts", "HasCrCard", "IsActiveMember", "EstimatedSalary"]
+DRIFT_TEXTS = ["Geography", "Gender"]
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input in a month's records has drifted from all earlier records."""
+    return drift.monthly_drift(customer_records(spark, data_dir), utc_month("extracted_at"), DRIFT_NUMBERS, DRIFT_TEXTS)
+
+
+def _drift_sql(c: str) -> str:
+    number = c in DRIFT_NUMBERS
+    gap = "MAX(ABS(a_to / a_all - b_to / b_all))" if number else "SUM(ABS(a / a_all - b / b_all)) / 2"
+    return f"""SELECT month, '{c}' AS "column", {gap} AS drift, ANY_VALUE(null_change) AS null_change
+FROM (
+  SELECT *, SUM(a) OVER w AS a_to, SUM(b) OVER w AS b_to, NULLIF(SUM(a) OVER g, 0)::DOUBLE AS a_all, NULLIF(SUM(b) OVER g, 0)::DOUBLE AS b_all
+  FROM (SELECT month, "{c}" AS x, COUNT("{c}") FILTER (m = month) AS a, COUNT("{c}") FILTER (m < month) AS b
+        FROM months JOIN r ON m <= month GROUP BY ALL)
+  WINDOW w AS (PARTITION BY month ORDER BY x NULLS FIRST), g AS (PARTITION BY month)
+) JOIN (
+  SELECT month, AVG(CASE WHEN "{c}" IS NULL THEN 1.0 ELSE 0.0 END) FILTER (m = month)
+              - AVG(CASE WHEN "{c}" IS NULL THEN 1.0 ELSE 0.0 END) FILTER (m < month) AS null_change
+  FROM months JOIN r ON m <= month GROUP BY month
+) USING (month) WHERE month > (SELECT MIN(m) FROM r) GROUP BY month"""
+
+
+FEATURE_DRIFT_BY_MONTH_SQL = ("""WITH r AS (SELECT *, CAST(date_trunc('month', timezone('UTC', extracted_at)) AS DATE) AS m FROM customer_records),
+months AS (SELECT DISTINCT m AS month FROM r)
+""" + _union([_drift_sql(c) for c in [*DRIFT_NUMBERS, *DRIFT_TEXTS]]))
+
+
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of each numeric column on a 200-point grid."""
     return profiling.density_curve(customer_records(spark, data_dir), HISTOGRAM_COLUMNS, 200, 30)

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.operators.quantiles import exact_quantiles
+from churnlab.session import stored
+
+# Quotients this close to a whole number are taken as that number.
+_ROUNDING = 1e-9
 
 
 def long_values(df: DataFrame, cols: Sequence[str], as_text: bool = True,
@@ -258,6 +262,43 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30,
     return out
 
 
+def auto_histogram(df: DataFrame, cols: Sequence[str], by: str, by_values: Sequence, whole: Sequence[str] = ()) -> DataFrame:
+    """Equal-width histograms split by ``by``, with as many bins as the data call for.
+
+    For N values with range R, the bin width of Freedman and Diaconis, 2 IQR /
+    N^(1/3), gives R / width bins, but at most 2 sqrt(N), also if half of the
+    values are equal (IQR = 0). Sturges' log2(N) + 1 is the least. Columns in
+    ``whole`` hold whole numbers and get at most one bin for each. Equal values
+    give one bin. Bins are closed on the left and the last one on both sides; a
+    value on an edge is in the bin that starts there. Empty bins are kept.
+    """
+    values = long_values(df, cols, as_text=False, keep=[by])
+    quartiles = exact_quantiles(df, cols, [0.25, 0.75])
+    iqr = quartiles.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), (F.col(c)[1] - F.col(c)[0]).alias("iqr")) for c in cols])))
+    n, width = F.col("n").cast("double"), F.col("hi") - F.col("lo")
+    most = 2 * F.sqrt(n)
+    wanted = F.greatest(F.when(F.col("iqr") > 0, F.least(width * F.cbrt(n) / (2 * F.col("iqr")), most)).otherwise(most), F.log2(n) + 1)
+    # Roots and logarithms that should be whole may come out a little above.
+    wanted = F.ceil(wanted - _ROUNDING)
+    limited = F.when(width == 0, 1).when(F.col("column").isin(*whole), F.least(wanted, F.ceil(width))).otherwise(wanted)
+    # One row per column.
+    grids = (values.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n"))
+             .join(iqr, "column").select("column", "lo", "hi", limited.cast("int").alias("bins")))
+    grids = stored(grids, "grids")
+    place = (F.col("value") - F.col("lo")) * F.col("bins") / (F.col("hi") - F.col("lo"))
+    place = F.when(F.col("hi") == F.col("lo"), 0).otherwise(F.floor(place + _ROUNDING))
+    counts = (values.join(F.broadcast(grids), "column")
+              .groupBy("column", F.least(place + 1, F.col("bins")).cast("int").alias("bin"), by).agg(F.count(F.lit(1)).alias("n")))
+    classes = F.array(*[F.lit(v).cast(df.schema[by].dataType) for v in by_values])
+    grid = (grids.withColumn("bin", F.explode(F.sequence(F.lit(1), "bins"))).withColumn(by, F.explode(classes)))
+    step = (F.col("hi") - F.col("lo")) / F.col("bins")
+    return grid.join(counts, ["column", "bin", by], "left").select(
+        "column", "bin", (F.col("lo") + (F.col("bin") - 1) * step).alias("lower"),
+        F.when(F.col("bin") == F.col("bins"), F.col("hi")).otherwise(F.col("lo") + F.col("bin") * step).alias("upper"),
+        by, F.coalesce("n", F.lit(0)).alias("n"))
+
+
 def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200, hist_bins: int = 30) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max.
 

@@ -28,6 +28,8 @@ CASES = [
     (profiles.box_stats, profiles.BOX_STATS_SQL),
     (profiles.histogram, profiles.HISTOGRAM_SQL),
     (profiles.histogram_by_class, profiles.HISTOGRAM_BY_CLASS_SQL),
+    (profiles.auto_histogram_by_class, profiles.AUTO_HISTOGRAM_BY_CLASS_SQL),
+    (profiles.feature_drift_by_month, profiles.FEATURE_DRIFT_BY_MONTH_SQL),
     (profiles.correlation_matrix, profiles.CORRELATION_MATRIX_SQL),
     (profiles.top_balances, profiles.TOP_BALANCES_SQL),
     (profiles.customer_bands, profiles.CUSTOMER_BANDS_SQL),
