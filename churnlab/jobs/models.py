@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from churnlab import presets
 from churnlab.jobs.current import current_customers
+from churnlab.jobs.ingest import ingest_customer_csv
 from churnlab.jobs.tables import DEFAULT_RUN_DATE, refined_frame
 from churnlab.operators import evaluation, preparation, ranking
 from churnlab.plans import modeling
-from churnlab.session import new_work_dir
+from churnlab.session import new_work_dir, stored
 from churnlab.sources import files
 from churnlab.sources import storage
 from churnlab.sources.tables import customer_records, table_path
@@ -156,24 +157,61 @@ def cv_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "mean_recall double, std_recall double, rank int")
 
 
-def score_current_customers(spark: SparkSession, data_dir: str,
-                            run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Score every current customer with the family of highest test recall; written as a dated table."""
-    records = customer_records(spark, data_dir)
-    work = new_work_dir(spark, "scoring")
+def best_model(spark: SparkSession, data_dir: str) -> modeling.TunedModel:
+    """The trained family with the highest recall on held-out rows."""
     report, tuned_all = trained_families(spark, data_dir)
-    best = max(report.collect(), key=lambda r: (r["recall"], r["model"]))["model"]
-    tuned = tuned_all[best]
-    fam = modeling.FAMILIES[best]
-    cur = modeling.model_rows(current_customers(records))
-    out = tuned.pipeline.transform(cur).withColumn("score", modeling.score_column(fam))
-    out = (out.select("CustomerId", "score",
-                      modeling.predicted_from_score(fam, F.col("score")).alias("predicted"))
-           .withColumn("scored_date", F.lit(run_date)))
-    files.write_snapshot(out, f"{work}/scores", "scored_date")
-    return (spark.read.schema("CustomerId bigint, score double, predicted int, scored_date date")
-            .parquet(f"{work}/scores").where(F.col("scored_date") == F.lit(run_date))
-            .select("CustomerId", "score", "predicted"))
+    return tuned_all[max(report.collect(), key=lambda r: (r["recall"], r["model"]))["model"]]
+
+
+def _write_dated(rows: DataFrame, path: str, run_date: dt.date) -> DataFrame:
+    """Write rows as the partition of a run date, keeping other dates; returns them read back."""
+    dated = rows.withColumn("scored_date", F.lit(run_date))
+    files.write_snapshot(dated, path, "scored_date", replace="partition")
+    return files.read_snapshot(rows.sparkSession, path, dated.schema, "scored_date", run_date).select(*rows.columns)
+
+
+def score_current_customers(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                            path: str | None = None) -> DataFrame:
+    """Score every current customer with the family of highest test recall.
+
+    The scores are written to the table at ``path`` (by default a new one) as
+    those of ``run_date``.
+    """
+    current = modeling.model_rows(current_customers(customer_records(spark, data_dir)))
+    scores = modeling.score_rows(best_model(spark, data_dir), current).select("CustomerId", "score", "predicted")
+    return _write_dated(scores, path or f"{new_work_dir(spark, 'scoring')}/scores", run_date)
+
+
+def score_uploads(tuned: modeling.TunedModel, rows: DataFrame, path: str, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Score uploaded customers; set those aside that lack a model input.
+
+    Returns the scored rows and the rejected ones with the names of their
+    ``missing_inputs``. Both are written as those of ``run_date``, to
+    ``<path>/scores`` and ``<path>/rejected``. Whether an uploaded customer left
+    is not looked at, and a country unseen in training belongs to no level.
+    """
+    marked = stored(rows.withColumn("missing_inputs", modeling.missing_inputs()), "uploads")
+    complete = marked.where(F.size("missing_inputs") == 0)
+    scores = modeling.score_rows(tuned, complete).select(*presets.RECORD_ID, "score", "predicted")
+    return (_write_dated(scores, f"{path}/scores", run_date),
+            _write_dated(marked.where(F.size("missing_inputs") > 0), f"{path}/rejected", run_date))
+
+
+def score_uploaded_customers(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                             path: str | None = None) -> DataFrame:
+    """Score customers of uploaded CSV files with the model trained on recorded customers.
+
+    See ``score_uploads`` for the tables written under ``path`` (by default a new folder).
+    """
+    rows = ingest_customer_csv(spark, data_dir)
+    return score_uploads(best_model(spark, data_dir), rows, path or new_work_dir(spark, "uploads"), run_date)[0]
+
+
+def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the customer attributes by how much shuffling each one harms the best model on held-out rows."""
+    tuned = best_model(spark, data_dir)
+    _, _, data = _TRAINED[_training_key(spark, data_dir)]
+    return modeling.permutation_influence(tuned, data.held_out, presets.MODEL_INPUTS)
 
 
 def banded_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

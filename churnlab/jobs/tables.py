@@ -18,10 +18,12 @@ from churnlab.sources.tables import customer_records
 DEFAULT_RUN_DATE = dt.date(2026, 7, 1)
 
 
-def build_abt(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Quality-checked ABT written as a dated snapshot; returns the run's snapshot rows."""
-    run = abt_plan.run_abt_job(customer_records(spark, data_dir), run_date,
-                               new_work_dir(spark, "abt"))
+def build_abt(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, path: str | None = None) -> DataFrame:
+    """Quality-checked ABT written as a dated snapshot; returns the run's snapshot rows.
+
+    The dataset at ``path`` is replaced; without a path, a new one is written.
+    """
+    run = abt_plan.run_abt_job(customer_records(spark, data_dir), run_date, path or new_work_dir(spark, "abt"))
     return run.table.where(F.col("processing_date") == F.lit(run_date))
 
 
@@ -61,11 +63,14 @@ def refined_frame(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAUL
     return abt_plan.build_refined(abt_frame(spark, data_dir, run_date), run_date)
 
 
-def build_refined_features(spark: SparkSession, data_dir: str,
-                           run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Refined table written as a snapshot partitioned by refined_date; returns it read back."""
+def build_refined_features(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                           path: str | None = None) -> DataFrame:
+    """Refined table written as a snapshot partitioned by refined_date; returns it read back.
+
+    The dataset at ``path`` is replaced; without a path, a new one is written.
+    """
     abt = abt_frame(spark, data_dir, run_date)
-    run = abt_plan.run_refined_job(abt, run_date, new_work_dir(spark, "refined"))
+    run = abt_plan.run_refined_job(abt, run_date, path or new_work_dir(spark, "refined"))
     return run.table
 
 

@@ -30,11 +30,12 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomFores
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab import presets
 from churnlab.operators import evaluation, preparation, ranking
+from churnlab.session import stored
 
 SEED = 42
 N_CANDIDATES = 10
@@ -218,10 +219,14 @@ FAMILIES = {
 
 @dataclass
 class PreparedData:
-    """Weighted, fold-assigned training rows and test rows with assembled features."""
+    """Weighted, fold-assigned training rows and test rows with assembled features.
+
+    ``held_out`` are the test rows as they came, without features.
+    """
 
     train: DataFrame
     test: DataFrame
+    held_out: DataFrame
     encoder: BandedEncoder
     weight_sum: float
 
@@ -240,7 +245,7 @@ def prepare(records: DataFrame, work_dir: str, seed: int = SEED) -> PreparedData
     split.write.mode("overwrite").partitionBy("split").parquet(path)
     split = spark.read.parquet(path)
     train = split.where(F.col("split") == "train").drop("split")
-    test = split.where(F.col("split") == "test").drop("split")
+    held_out = split.where(F.col("split") == "test").drop("split")
     encoder = fit_banded_encoder(train)
     feats = [f"f_{n}" for n in encoder.feature_names()]
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
@@ -253,12 +258,12 @@ def prepare(records: DataFrame, work_dir: str, seed: int = SEED) -> PreparedData
     train = ranking.stratified_folds(train, "Exited", FOLDS, seed)
     cols = [*presets.RECORD_ID, "Exited", "label", "weight", "fold", "features"]
     featurize(train).select(*cols).write.mode("overwrite").parquet(f"{work_dir}/train")
-    featurize(test).select(*presets.RECORD_ID, "Exited", "label", "features") \
+    featurize(held_out).select(*presets.RECORD_ID, "Exited", "label", "features") \
         .write.mode("overwrite").parquet(f"{work_dir}/test")
     train = spark.read.parquet(f"{work_dir}/train")
     test = spark.read.parquet(f"{work_dir}/test")
     wsum = train.agg(F.sum("weight")).first()[0]
-    return PreparedData(train, test, encoder, float(wsum))
+    return PreparedData(train, test, held_out, encoder, float(wsum))
 
 
 # ---------------------------------------------------------------- search and scoring
@@ -328,5 +333,50 @@ def scored(tuned: TunedModel, df: DataFrame) -> DataFrame:
     return out.withColumn("predicted", predicted_from_score(fam, F.col("score")))
 
 
+def score_rows(tuned: TunedModel, rows: DataFrame) -> DataFrame:
+    """Rows with ``score`` and ``predicted`` from a stored pipeline, which takes raw attributes.
+
+    Texts that training never saw, such as a new country, belong to no level.
+    """
+    fam = FAMILIES[tuned.family]
+    out = tuned.pipeline.transform(rows).withColumn("score", score_column(fam))
+    return out.select(*rows.columns, "score", predicted_from_score(fam, F.col("score")).alias("predicted"))
+
+
+def missing_inputs() -> F.Column:
+    """The names of a row's model inputs that are NULL or not a number."""
+    def absent(c: str) -> F.Column:
+        return F.col(c).isNull() | (F.isnan(c) if c in ("Balance", "EstimatedSalary") else F.lit(False))
+    return F.array_compact(F.array(*[F.when(absent(c), F.lit(c)) for c in presets.MODEL_INPUTS]))
+
+
+def permutation_influence(tuned: TunedModel, rows: DataFrame, attributes: list[str], seed: int = SEED) -> DataFrame:
+    """How much worse a model does on labelled rows if one attribute is shuffled among them.
+
+    Rows are numbered in a seeded random order, and each takes the attribute's
+    value from the row before it, the first one from the last. All attributes and
+    the unchanged rows are scored together. Returns ``attribute``, ``test_auc``
+    and ``test_recall`` of the unchanged rows, ``auc_drop``, ``recall_drop`` and
+    ``rank`` (from 1, largest ``auc_drop`` first, ties by attribute name).
+    """
+    known = ["Exited", *presets.MODEL_INPUTS]
+    keyed = rows.select(*known).withColumns({"__h": F.xxhash64(F.lit(seed), *known), "__tie": F.rand(seed)})
+    numbered = ranking.row_numbers(keyed, [], ["__h", "__tie"], "number").drop("__h", "__tie")
+    after = F.col("number") % numbered.count() + 1
+    donors = numbered.select(after.alias("number"), F.struct(*presets.MODEL_INPUTS).alias("donor"))
+    variants = [F.struct(F.lit(a).alias("attribute"), *[(F.col("donor")[c] if c == a else F.col(c)).alias(c) for c in known])
+                for a in ["", *attributes]]
+    scored_rows = score_rows(tuned, numbered.join(donors, "number").select(F.inline(F.array(*variants))))
+    scored_rows = stored(scored_rows.select("attribute", "Exited", "score", "predicted"), "shuffled_scores")
+    # One row per attribute from here on.
+    found = (evaluation.roc_auc(scored_rows, ["attribute"], label="Exited")
+             .join(evaluation.classification_metrics(scored_rows, ["attribute"], label="Exited", places=None), "attribute"))
+    whole = found.where("attribute = ''").select(F.col("auc").alias("test_auc"), F.col("recall").alias("test_recall"))
+    drops = (found.where("attribute <> ''").crossJoin(F.broadcast(whole))
+             .withColumns({"auc_drop": F.col("test_auc") - F.col("auc"), "recall_drop": F.col("test_recall") - F.col("recall")}))
+    return drops.select("attribute", "test_auc", "test_recall", "auc_drop", "recall_drop",
+                        F.row_number().over(Window.orderBy(F.desc("auc_drop"), "attribute")).alias("rank"))
+
+
 def params_json(setting: dict) -> str:
     return json.dumps(setting, sort_keys=True)

@@ -92,10 +92,10 @@ REFINE_DROPS = [
 ]
 
 # Model inputs that must be present for a row to be modelled.
-MODEL_REQUIRED = [
-    "CustomerId", "CreditScore", "Geography", "Gender", "Age", "Tenure",
-    "Balance", "NumOfProducts", "HasCrCard", "IsActiveMember",
-    "EstimatedSalary", "Exited",
+MODEL_INPUTS = [
+    "CreditScore", "Geography", "Gender", "Age", "Tenure", "Balance",
+    "NumOfProducts", "HasCrCard", "IsActiveMember", "EstimatedSalary",
 ]
+MODEL_REQUIRED = ["CustomerId", *MODEL_INPUTS, "Exited"]
 
 MODEL_NAMES = ["logit_balanced_l2", "tree_entropy_d7", "forest_gini_70", "linear_svm_c4"]

@@ -1,7 +1,7 @@
 """Small file-system helpers over Hadoop's FileSystem API.
 
 They work on any storage Spark can write to (local, HDFS, object stores),
-and only list or mark folders; data always moves through Spark.
+and only look at folders; data always moves through Spark.
 """
 
 from __future__ import annotations
@@ -20,20 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def signature(spark: SparkSession, path: str) -> tuple:
     """Names, sizes and modification times of every file under ``path``.
 

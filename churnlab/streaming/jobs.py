@@ -7,8 +7,10 @@ run again after a failure replaces its own earlier output instead of
 adding to it:
 
 - ``land_files``: a Parquet file sink, whose commit log hides partial output;
-- ``churn_by_geography_stream``: a stateful aggregate whose full result is
-  written per batch as a new committed version;
+- ``churn_by_geography_stream``: a stateful aggregate; each batch's full result
+  is stored under the batch id, and the latest batch is the result;
+- ``quality_by_file_stream``: each batch's rows are landed under the batch id,
+  with the quality counts of the files they belong to;
 - ``current_customers_stream``: each batch's latest records stored under the
   batch id; the latest over all batches is the result;
 - ``daily_extract_counts_stream``: event-time windows with a lateness
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.columns import utc_date
+from churnlab.operators import quality
 from churnlab.operators.current import merge_batches, merged_records
 from churnlab.sources import storage
 from churnlab.sources.tables import CUSTOMER_RECORDS_SCHEMA
@@ -35,12 +38,13 @@ def record_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
     Files count however long after newer ones they arrive; by default, the
     file source would pass over files a week older than the newest.
+    Files may lie in folders that name their ``source_file``.
     """
     reader = (spark.readStream.schema(CUSTOMER_RECORDS_SCHEMA)
               .option("latestFirst", "false").option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return reader.parquet(landing).select(*CUSTOMER_RECORDS_SCHEMA.names)
 
 
 def _run(writer, trigger: str) -> None:
@@ -53,29 +57,23 @@ def _run(writer, trigger: str) -> None:
         raise q.exception()
 
 
-class VersionedTable:
-    """A table rewritten as numbered versions; readers see the newest committed one."""
+def _store_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows under its id; a batch run again replaces its own rows."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    MARKER = "_COMMITTED"
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+def _stored_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches with their ``batch_id``."""
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    return spark.read.schema(schema + ", batch_id bigint").parquet(path)
 
-    def latest(self) -> int | None:
-        done = [int(n[2:]) for n in storage.list_dirs(self.spark, self.path)
-                if n.startswith("v=") and storage.exists(self.spark, f"{self.path}/{n}/{self.MARKER}")]
-        return max(done) if done else None
 
-    def write(self, df: DataFrame, version: int) -> None:
-        out = f"{self.path}/v={version:012d}"
-        df.write.mode("overwrite").parquet(out)
-        storage.touch(self.spark, f"{out}/{self.MARKER}")
-
-    def read(self, schema) -> DataFrame:
-        v = self.latest()
-        if v is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/v={v:012d}")
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    """For each key, its row from the latest batch that has one."""
+    names = [c for c in rows.columns if c not in (key, "batch_id")]
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*names), "batch_id").alias("latest"))
+    return best.select(key, *[f"latest.{c}" for c in names])
 
 
 def land_files(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -106,15 +104,11 @@ def churn_by_geography_stream(spark: SparkSession, landing: str, out: str, check
                 F.sum("Balance").alias("total_balance"))
            .select("Geography", "customers", "leavers",
                    (F.col("leavers") / F.col("customers")).alias("churn_rate"), "total_balance"))
-    table = VersionedTable(spark, out)
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        table.write(df, batch_id)
-
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(write_batch)
+    writer = (agg.writeStream.outputMode("complete").foreachBatch(lambda df, batch_id: _store_batch(df, out, batch_id))
               .option("checkpointLocation", checkpoint))
     _run(writer, trigger)
-    return table.read(GEOGRAPHY_SCHEMA)
+    # Every batch holds all countries so far.
+    return _latest(_stored_batches(spark, out, GEOGRAPHY_SCHEMA), "Geography")
 
 
 def current_customers_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -157,20 +151,40 @@ def daily_extract_counts_stream(spark: SparkSession, landing: str, out: str, che
               .select(utc_date(F.col("w.start")).alias("extract_day"), "records", "leavers", "late_records"))
     updates = f"{out.rstrip('/')}/updates"
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a redone batch replace itself.
-        df.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: _store_batch(df, updates, batch_id))
               .option("checkpointLocation", checkpoint))
     _run(writer, trigger)
-    return latest_per_day(spark, updates)
+    return _latest(_stored_batches(spark, updates, DAILY_SCHEMA), "extract_day")
+
 
+FILE_QUALITY_SCHEMA = ("source_file string, rows bigint, null_ids bigint, null_surnames bigint, value_violations bigint, "
+                       "repeated_rows bigint, loaded_at timestamp")
 
-def latest_per_day(spark: SparkSession, updates: str) -> DataFrame:
-    """Each day's counts from the latest batch that updated it."""
-    if not storage.list_dirs(spark, updates):
-        return spark.createDataFrame([], DAILY_SCHEMA)
-    rows = spark.read.schema(DAILY_SCHEMA + ", batch_id bigint").parquet(updates)
-    best = F.max_by(F.struct("records", "leavers", "late_records"), F.col("batch_id")).alias("v")
-    return rows.groupBy("extract_day").agg(best).select("extract_day", "v.records", "v.leavers", "v.late_records")
+
+def quality_by_file_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: str = "availableNow",
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land arriving records and publish the quality counts of their files with every batch.
+
+    Rows are landed in ``<out>/rows`` and counts in ``<out>/counts``, both under
+    the batch id, so a batch run again after a stop replaces its own. A file may
+    arrive in several portions. To recognise rows that an earlier portion holds,
+    only the batches that hold such portions are read again, usually none.
+    """
+    rows_path, counts_path = f"{out}/rows", f"{out}/counts"
+    record = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CUSTOMER_RECORDS_SCHEMA)
+
+    def land(df: DataFrame, batch_id: int) -> None:
+        session = df.sparkSession
+        _store_batch(df, rows_path, batch_id)
+        landed = _stored_batches(session, rows_path, record)
+        files = landed.where(F.col("batch_id") == batch_id).select("source_file").distinct()
+        earlier = _stored_batches(session, counts_path, FILE_QUALITY_SCHEMA).where(F.col("batch_id") < batch_id)
+        # One number for each batch that has a portion of these files.
+        portions = [r[0] for r in earlier.join(files, "source_file", "left_semi").select("batch_id").distinct().collect()]
+        whole = landed.where(F.col("batch_id").isin(batch_id, *portions)).join(files, "source_file", "left_semi")
+        _store_batch(quality.quality_by_file(whole.select(*CUSTOMER_RECORDS_SCHEMA.names)), counts_path, batch_id)
+
+    writer = (record_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(land)
+              .option("checkpointLocation", checkpoint))
+    _run(writer, trigger)
+    return _latest(_stored_batches(spark, counts_path, FILE_QUALITY_SCHEMA), "source_file")

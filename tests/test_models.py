@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
+from churnlab import presets
 from churnlab.jobs import models
+from churnlab.jobs.ingest import ingest_customer_csv
+from churnlab.operators import evaluation
 from churnlab.plans import modeling
 from churnlab.sources.tables import customer_records
 
@@ -21,6 +28,56 @@ def test_tune_logistic_laws(spark, mid_dir):
     assert row["test_auc"] > 50
 
 
+@pytest.fixture(scope="module")
+def quick_model(spark, mid_dir, tmp_path_factory):
+    """One logistic regression, without a search."""
+    data = modeling.prepare(customer_records(spark, mid_dir), str(tmp_path_factory.mktemp("quick")))
+    est = modeling.FAMILIES["logistic_regression"].make()
+    model = est.fit(data.train, {est.regParam: 1e-4})
+    names = [f"f_{n}" for n in data.encoder.feature_names()]
+    stages = [SQLTransformer(statement=data.encoder.statement()), VectorAssembler(inputCols=names, outputCol="features"), model]
+    return modeling.TunedModel("logistic_regression", {}, 0.0, model, PipelineModel(stages=stages), []), data
+
+
+def test_uploads_are_scored_or_set_aside(spark, quick_model, mid_dir, tmp_path):
+    tuned, _ = quick_model
+    inputs = ["source_file", "RowNumber", *presets.MODEL_INPUTS]
+    rows = ingest_customer_csv(spark, mid_dir)
+    # Made up for the test: a new country, an unknown gender, and a salary that is not a number.
+    odd = rows.where(F.size(modeling.missing_inputs()) == 0).limit(1)
+    odd = odd.withColumns({"source_file": F.lit("odd"), "Geography": F.lit("Atlantis"), "Gender": F.lit("?"), "Exited": F.lit(None).cast("int")})
+    rows = rows.union(odd).union(odd.withColumn("EstimatedSalary", F.lit(float("nan")))).cache()
+    scores, rejected = models.score_uploads(tuned, rows, str(tmp_path), dt.date(2026, 1, 1))
+    want, bad = [], []
+    for r in rows.select(*inputs).collect():
+        missing = [c for c in presets.MODEL_INPUTS if r[c] is None or r[c] != r[c]]
+        (bad if missing else want).append((r["source_file"], r["RowNumber"] or 0, *missing))
+    assert sorted((r["source_file"], r["RowNumber"] or 0) for r in scores.collect()) == sorted(want)
+    assert sorted((r["source_file"], r["RowNumber"] or 0, *r["missing_inputs"]) for r in rejected.collect()) == sorted(bad)
+    assert ("odd", bad[-1][1], "EstimatedSalary") in bad
+    labelled = scores.join(rows.where("source_file <> 'odd' AND CustomerId IS NOT NULL"), presets.RECORD_ID)
+    assert evaluation.roc_auc(labelled, [], label="Exited").first()["auc"] > 50
+    assert {r["predicted"] == (r["score"] >= 0.5) for r in scores.collect()} == {True}
+    # Another outcome changes no score, and another date keeps the first one.
+    other = rows.withColumn("Exited", F.lit(1))
+    again, _ = models.score_uploads(tuned, other, str(tmp_path), dt.date(2026, 1, 2))
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, scores.collect()), key=repr)
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == 2 * len(want)
+
+
+def test_shuffling_an_attribute_shows_its_influence(quick_model):
+    tuned, data = quick_model
+    only = data.held_out.withColumn("Tenure", F.lit(3))
+    rows = {r["attribute"]: r for r in modeling.permutation_influence(tuned, only, presets.MODEL_INPUTS).collect()}
+    assert set(rows) == set(presets.MODEL_INPUTS) and rows["Tenure"]["auc_drop"] == rows["Tenure"]["recall_drop"] == 0
+    order = sorted(rows.values(), key=lambda r: (-r["auc_drop"], r["attribute"]))
+    assert [r["rank"] for r in order] == list(range(1, 11)) and order[0]["auc_drop"] > 0
+    test = modeling.scored(tuned, data.test)
+    assert len({r["test_auc"] for r in order}) == 1 and order[0]["test_auc"] > 50
+    again = {r["attribute"]: r for r in modeling.permutation_influence(tuned, data.held_out, ["Age"]).collect()}
+    assert abs(again["Age"]["test_auc"] - evaluation.roc_auc(test, [], label="Exited").first()["auc"]) < 1e-9
+
+
 def test_prepare_fits_on_training_rows_only(spark, small_dir, tmp_path):
     data = modeling.prepare(customer_records(spark, small_dir), str(tmp_path / "w"))
     n_train, n_test = data.train.count(), data.test.count()

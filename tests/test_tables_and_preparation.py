@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlab.jobs import preparation as prep
 from churnlab.jobs import tables
+from churnlab.sources import files
 from duck_checks import assert_same_rows, duck_query
 
 CASES = [
@@ -118,3 +121,17 @@ def test_correlated_features_matches_sql(spark, request, which):
 def test_screens_match_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), duck_query(data_dir, sql), rel=1e-8, abs_tol=1e-8)
+
+
+def test_runs_to_one_path_leave_one_dataset(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "abt")
+    first = tables.build_abt(spark, odd_dir, dt.date(2026, 1, 1), path).count()
+    assert tables.build_abt(spark, odd_dir, dt.date(2026, 1, 2), path).count() == first == spark.read.parquet(path).count()
+    # A run that fails while it computes leaves the old dataset whole.
+    broken = spark.read.parquet(path).withColumn("Age", F.raise_error(F.lit("made up for the test")).cast("int"))
+    with pytest.raises(Exception, match="made up"):
+        files.write_snapshot(broken, path, "processing_date")
+    assert {r[0] for r in spark.read.parquet(path).select("processing_date").distinct().collect()} == {dt.date(2026, 1, 2)}
+    # A dataset may be rewritten from its own rows.
+    files.write_snapshot(spark.read.parquet(path).where("Exited = 1"), path, "processing_date")
+    assert 0 < spark.read.parquet(path).count() < first
