@@ -15,6 +15,7 @@ from churnlab.jobs.current import current_customers
 from churnlab.jobs.ingest import ingest_customer_csv
 from churnlab.jobs.tables import DEFAULT_RUN_DATE, refined_frame
 from churnlab.operators import evaluation, preparation, ranking
+from churnlab.plans import abt as abt_plan
 from churnlab.plans import modeling
 from churnlab.session import new_work_dir, stored
 from churnlab.sources import files
@@ -214,6 +215,34 @@ def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.permutation_influence(tuned, data.held_out, presets.MODEL_INPUTS)
 
 
+FEATURE_SET_FAMILY = "logistic_regression"
+
+
+def feature_set_metrics(data: modeling.PreparedData, name: str) -> DataFrame:
+    """One row: how well the model family does with a prepared feature set."""
+    tuned = modeling.tune(data, FEATURE_SET_FAMILY)
+    test = _test_report(tuned, data)
+    metrics = evaluation.classification_metrics(test, [], label="Exited", places=None)
+    areas = [evaluation.roc_auc(rows.select("Exited", "score"), [], label="Exited").select(F.col("auc").alias(column))
+             for rows, column in ((modeling.scored(tuned, data.train), "auc_train"), (test, "auc_test"))]
+    return metrics.crossJoin(areas[0]).crossJoin(areas[1]).select(
+        F.lit(name).alias("feature_set"), F.lit(tuned.model.numFeatures).alias("inputs"),
+        "accuracy", "precision", "recall", "f1", "auc_train", "auc_test")
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the refined table or the banded features predict churn better, on the same held-out customers.
+
+    Logistic regression is tuned and fitted for each set in the same way.
+    """
+    records, work = customer_records(spark, data_dir), new_work_dir(spark, "feature_sets")
+    banded = modeling.prepare(records, f"{work}/banded")
+    abt = abt_plan.build_abt(records, DEFAULT_RUN_DATE, ids=presets.RECORD_ID)
+    refined = abt_plan.build_refined(abt, DEFAULT_RUN_DATE).drop("processing_date", "refined_date", "Exited")
+    other = modeling.with_other_features(banded, refined, f"{work}/refined")
+    return feature_set_metrics(banded, "banded").unionByName(feature_set_metrics(other, "refined"))
+
+
 def banded_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Banded, encoded and standardized model input of every record.
 

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab import presets
 from churnlab.functions import formatting
 from churnlab.operators import features, preparation, segments
 from churnlab.plans import abt as abt_plan
-from churnlab.session import new_work_dir
+from churnlab.session import new_work_dir, stored
 from churnlab.sources import files
 from churnlab.sources.tables import customer_records
 
@@ -216,6 +217,19 @@ def pruned_features(spark: SparkSession, data_dir: str) -> DataFrame:
 PRUNED_FEATURES_SQL = f"WITH {REFINED_SQL_CTE}\nSELECT * EXCLUDE (refined_date) FROM refined"
 
 
+def prune_wide_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Remove the redundant features and show each one's strongest correlation before and after.
+
+    The pruned table replaces the dataset at ``path`` (by default a new one).
+    """
+    wide = stored(wide_table(spark, data_dir), "wide_features")
+    pruned = features.prune_features(wide)
+    files.write_snapshot(pruned.select(*abt_plan.ABT_COLUMNS, *abt_plan.REFINED_ADDED), path or new_work_dir(spark, "pruned"),
+                         "processing_date")
+    removed = [c for c in CORRELATION_SCREEN_COLUMNS if c not in pruned.columns]
+    return features.pruning_report(wide, CORRELATION_SCREEN_COLUMNS, removed)
+
+
 def correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide-table features strongly correlated (|r| > 0.85) with an earlier column."""
     return features.correlated_features(wide_table(spark, data_dir), CORRELATION_SCREEN_COLUMNS, 0.85)
@@ -249,7 +263,8 @@ FROM s
 """
 
 
-def _correlated_features_sql() -> str:
+def _screen_sql(report: str) -> str:
+    """``report`` over ``pairs``: the correlation r of each column col_b with each earlier one col_a."""
     cols = CORRELATION_SCREEN_COLUMNS
     pairs = []
     for j, b in enumerate(cols):
@@ -279,12 +294,18 @@ def _correlated_features_sql() -> str:
 ), pairs AS (
 {chr(10).join(('UNION ALL ' if k else '') + p for k, p in enumerate(pairs))}
 )
-SELECT col_b AS feature, arg_min(col_a, (-ABS(r), ia)) AS partner, MAX(ABS(r)) AS max_abs_r
-FROM pairs WHERE r IS NOT NULL GROUP BY col_b HAVING MAX(ABS(r)) > 0.85
+{report}
 """
 
 
-CORRELATED_FEATURES_SQL = _correlated_features_sql()
+CORRELATED_FEATURES_SQL = _screen_sql("""SELECT col_b AS feature, arg_min(col_a, (-ABS(r), ia)) AS partner, MAX(ABS(r)) AS max_abs_r
+FROM pairs WHERE r IS NOT NULL GROUP BY col_b HAVING MAX(ABS(r)) > 0.85""")
+
+_REMOVED = ", ".join(f"'{c}'" for c in presets.REFINE_DROPS)
+PRUNE_WIDE_FEATURES_SQL = _screen_sql(f"""SELECT feature, position::INTEGER AS position, feature IN ({_REMOVED}) AS removed, MAX(ABS(r)) AS max_abs_r,
+       MAX(ABS(r)) FILTER (WHERE feature NOT IN ({_REMOVED}) AND col_a NOT IN ({_REMOVED})) AS kept_max_abs_r
+FROM (SELECT unnest({CORRELATION_SCREEN_COLUMNS}) AS feature, generate_subscripts({CORRELATION_SCREEN_COLUMNS}, 1) AS position)
+LEFT JOIN pairs ON feature = col_b GROUP BY feature, position""")
 
 
 def _refined_fields():

@@ -13,6 +13,8 @@ How the usual cost parameters (C, gamma) map to Spark's objectives:
 - logistic regression and linear SVM minimise a weighted mean loss, so
   ``C`` becomes ``regParam = 1 / (C * sum of weights)``; for the SVM the
   kernel scale ``gamma`` multiplies ``C``;
+- a search over very many rows tries its settings on a stratified sample of at
+  most ``SEARCH_ROWS`` training rows; the best one is fitted to all of them;
 - a single decision tree with square-root feature sampling is a one-tree
   random forest without bootstrap.
 """
@@ -25,10 +27,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from statistics import fmean
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VarianceThresholdSelector,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +45,8 @@ N_CANDIDATES = 10
 FOLDS = 5
 TEST_SIZE = 0.2
 SVM_GAMMA = 0.202
+# Training rows, about, on which settings are compared.
+SEARCH_ROWS = 500_000
 
 
 def model_rows(records: DataFrame) -> DataFrame:
@@ -221,14 +226,16 @@ FAMILIES = {
 class PreparedData:
     """Weighted, fold-assigned training rows and test rows with assembled features.
 
-    ``held_out`` are the test rows as they came, without features.
+    ``held_out`` are the test rows as they came, without features. ``stages``
+    turn such rows into features. Settings are compared on the ``searched`` rows.
     """
 
     train: DataFrame
     test: DataFrame
     held_out: DataFrame
-    encoder: BandedEncoder
+    stages: list
     weight_sum: float
+    encoder: BandedEncoder | None = None
 
 
 def prepare(records: DataFrame, work_dir: str, seed: int = SEED) -> PreparedData:
@@ -248,22 +255,56 @@ def prepare(records: DataFrame, work_dir: str, seed: int = SEED) -> PreparedData
     held_out = split.where(F.col("split") == "test").drop("split")
     encoder = fit_banded_encoder(train)
     feats = [f"f_{n}" for n in encoder.feature_names()]
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
-
-    def featurize(df: DataFrame) -> DataFrame:
-        out = assembler.transform(banded_feature_frame(df, encoder))
-        return out.withColumn("label", F.col("Exited").cast("double"))
-
+    stages = [SQLTransformer(statement=encoder.statement()), VectorAssembler(inputCols=feats, outputCol="features")]
     train = preparation.with_class_weights(train, "Exited", "weight")
     train = ranking.stratified_folds(train, "Exited", FOLDS, seed)
-    cols = [*presets.RECORD_ID, "Exited", "label", "weight", "fold", "features"]
-    featurize(train).select(*cols).write.mode("overwrite").parquet(f"{work_dir}/train")
-    featurize(held_out).select(*presets.RECORD_ID, "Exited", "label", "features") \
-        .write.mode("overwrite").parquet(f"{work_dir}/test")
-    train = spark.read.parquet(f"{work_dir}/train")
-    test = spark.read.parquet(f"{work_dir}/test")
-    wsum = train.agg(F.sum("weight")).first()[0]
-    return PreparedData(train, test, held_out, encoder, float(wsum))
+    # The same share of both classes, chosen by a hash.
+    share = min(1.0, SEARCH_ROWS / max(1, train.count()))
+    drawn = F.pmod(F.xxhash64(F.lit(seed + 1), *presets.RECORD_ID), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
+    return _featurized(train.withColumn("searched", drawn), held_out, stages, work_dir, encoder)
+
+
+def _featurized(train: DataFrame, held_out: DataFrame, stages: list, work_dir: str,
+                encoder: BandedEncoder | None = None) -> PreparedData:
+    """Store both parts with their features and read them back."""
+    spark, featurize = train.sparkSession, PipelineModel(stages=stages).transform
+    label = F.col("Exited").cast("double").alias("label")
+    ids = [*presets.RECORD_ID, "Exited", label]
+    featurize(train).select(*ids, "weight", "fold", "searched", "features").write.mode("overwrite").parquet(f"{work_dir}/train")
+    featurize(held_out).select(*ids, "features").write.mode("overwrite").parquet(f"{work_dir}/test")
+    train, test = spark.read.parquet(f"{work_dir}/train"), spark.read.parquet(f"{work_dir}/test")
+    return PreparedData(train, test, held_out, stages, float(train.agg(F.sum("weight")).first()[0]), encoder)
+
+
+def with_other_features(data: PreparedData, table: DataFrame, work_dir: str) -> PreparedData:
+    """The same training and test rows, folds and weights with features from another table.
+
+    ``table`` has a row for each record, found by file, row number and customer;
+    copies of one are equal. Numbers: NULL becomes 0, constant ones are dropped,
+    the rest standardized. Texts and 0/1 flags: NULL becomes 'missing', then one
+    sparse indicator for each value; values unseen in training give all zeros.
+    All of it is learned on training rows and kept in the pipeline, however many
+    values there are.
+    """
+    inputs = [c for c in table.columns if c not in presets.RECORD_ID]
+    rows = table.dropDuplicates(presets.RECORD_ID)
+    train = stored(data.train.drop("features", "label").join(rows, presets.RECORD_ID), "other_train")
+    held_out = stored(data.test.select(*presets.RECORD_ID, "Exited").join(rows, presets.RECORD_ID), "other_test")
+    roles = {r["column"]: r["role"] for r in preparation.column_roles(train.select(*inputs)).collect()}
+    numbers = [c for c in inputs if roles[c] == "numeric"]
+    values = [c for c in inputs if roles[c] != "numeric"]
+    filled = ", ".join([f"COALESCE(CAST(`{c}` AS DOUBLE), 0.0D) AS `n_{c}`" for c in numbers]
+                       + [f"COALESCE(CAST(`{c}` AS STRING), 'missing') AS `v_{c}`" for c in values])
+    pipeline = Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"n_{c}" for c in numbers], outputCol="numbers"),
+        VarianceThresholdSelector(featuresCol="numbers", outputCol="varying"),
+        StandardScaler(inputCol="varying", outputCol="scaled", withMean=True),
+        # The level kept for unseen values is the last one, which has no indicator.
+        StringIndexer(inputCols=[f"v_{c}" for c in values], outputCols=[f"i_{c}" for c in values], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"i_{c}" for c in values], outputCols=[f"o_{c}" for c in values]),
+        VectorAssembler(inputCols=["scaled", *[f"o_{c}" for c in values]], outputCol="features")])
+    return _featurized(train, held_out, pipeline.fit(train).stages, work_dir)
 
 
 # ---------------------------------------------------------------- search and scoring
@@ -298,16 +339,17 @@ def tune(data: PreparedData, family_name: str, seed: int = SEED, parallelism: in
     rnd = random.Random(f"{seed}:{family_name}")
     settings = fam.space(rnd)
     est = fam.make()
-    # Fold models see (k-1)/k of the training weight; scale so the penalty matches the refit.
-    cv_wsum = data.weight_sum * (FOLDS - 1) / FOLDS
+    train = data.train.cache() if cache else data.train
+    searched = train.where("searched")
+    # Fold models see (k-1)/k of the searched weight; scale so the penalty matches the refit.
+    cv_wsum = searched.agg(F.sum("weight")).first()[0] * (FOLDS - 1) / FOLDS
     maps = [fam.params(est, s, cv_wsum) for s in settings]
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="recallByLabel", metricLabel=1.0)
-    train = data.train.cache() if cache else data.train
 
     def fold_recall(params: dict, fold: int) -> float:
-        model = est.fit(train.where(F.col("fold") != fold), params)
-        return 100.0 * evaluator.evaluate(model.transform(train.where(F.col("fold") == fold)))
+        model = est.fit(searched.where(F.col("fold") != fold), params)
+        return 100.0 * evaluator.evaluate(model.transform(searched.where(F.col("fold") == fold)))
 
     try:
         with ThreadPoolExecutor(parallelism) as pool:
@@ -319,9 +361,7 @@ def tune(data: PreparedData, family_name: str, seed: int = SEED, parallelism: in
     finally:
         if cache:
             train.unpersist()
-    feats = [f"f_{n}" for n in data.encoder.feature_names()]
-    pipeline = PipelineModel(stages=[SQLTransformer(statement=data.encoder.statement()),
-                                     VectorAssembler(inputCols=feats, outputCol="features"), final])
+    pipeline = PipelineModel(stages=[*data.stages, final])
     return TunedModel(family_name, settings[best], means[best], final, pipeline, list(zip(settings, recalls)))
 
 

@@ -78,6 +78,37 @@ def test_shuffling_an_attribute_shows_its_influence(quick_model):
     assert abs(again["Age"]["test_auc"] - evaluation.roc_auc(test, [], label="Exited").first()["auc"]) < 1e-9
 
 
+def test_other_features_keep_the_rows_and_any_number_of_values(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(modeling, "SEARCH_ROWS", 500)
+    monkeypatch.setattr(modeling, "N_CANDIDATES", 2)
+    records = customer_records(spark, small_dir)
+    banded = modeling.prepare(records, str(tmp_path / "banded"))
+    assert 400 < banded.train.where("searched").count() < 600 < banded.train.count()
+    # A text with a value of its own for every row, a number, a constant and a flag with gaps.
+    table = records.select(*presets.RECORD_ID, F.concat_ws(":", "source_file", "RowNumber").alias("own"), "Age", F.lit(7).alias("same"),
+                           F.when(F.col("Age") > 30, F.col("IsActiveMember")).alias("flag"))
+    other = modeling.with_other_features(banded, table, str(tmp_path / "other"))
+    ids = [*presets.RECORD_ID, "Exited"]
+    for part in ("train", "test"):
+        assert sorted(map(tuple, getattr(other, part).select(*ids).collect())) == sorted(map(tuple, getattr(banded, part).select(*ids).collect()))
+    seen = banded.train.select("source_file", "RowNumber").distinct().count()
+    size = other.train.first()["features"].size
+    assert size == 1 + seen + 3
+    # A test row's own text was never seen: its number and its flag are left.
+    assert {len(r["features"].indices) for r in other.test.collect()} == {2}
+    row = models.feature_set_metrics(other, "other").first()
+    assert row["inputs"] == size and all(0 <= row[c] <= 100 for c in row.asDict() if c not in ("feature_set", "inputs"))
+    assert row["auc_test"] > 50
+
+
+def test_feature_sets_are_compared_on_the_same_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(modeling, "N_CANDIDATES", 2)
+    rows = {r["feature_set"]: r for r in models.compare_feature_sets(spark, small_dir).collect()}
+    assert set(rows) == {"banded", "refined"} and rows["refined"]["inputs"] > 31
+    for r in rows.values():
+        assert all(0 <= r[c] <= 100 for c in ("accuracy", "precision", "recall", "f1", "auc_train")) and 50 < r["auc_test"] <= 100
+
+
 def test_prepare_fits_on_training_rows_only(spark, small_dir, tmp_path):
     data = modeling.prepare(customer_records(spark, small_dir), str(tmp_path / "w"))
     n_train, n_test = data.train.count(), data.test.count()

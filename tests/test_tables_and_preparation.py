@@ -17,6 +17,7 @@ CASES = [
     (tables.build_abt, tables.BUILD_ABT_SQL),
     (tables.build_refined_features, tables.BUILD_REFINED_FEATURES_SQL),
     (tables.wide_features, tables.WIDE_FEATURES_SQL),
+    (tables.prune_wide_features, tables.PRUNE_WIDE_FEATURES_SQL),
     (tables.verify_snapshot, tables.VERIFY_SNAPSHOT_SQL),
     (tables.snapshot_history, tables.SNAPSHOT_HISTORY_SQL),
     (prep.class_weights, prep.CLASS_WEIGHTS_SQL),
