@@ -197,7 +197,8 @@ def _search(phrases: Phrases, column: pa.Array) -> tuple[np.ndarray, np.ndarray,
         row = np.searchsorted(bounds, first, "right") - 1
         for pair in np.unique(row * len(phrases.items) + owner).tolist():
             i, item = divmod(pair, len(phrases.items))
-            names[i].add(phrases.items[item])
+            if phrases.items[item] is not None:
+                names[i].add(phrases.items[item])
         hit = np.cumsum(change)[:-1] > 0
         hits = np.concatenate([[0], np.cumsum(hit)])
         n_words.append(np.diff(bounds))
@@ -210,7 +211,7 @@ def _search(phrases: Phrases, column: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 def _benchmark(items: DataFrame, item_col: str, text_col: str, window: int) -> list:
     known = items.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
-    return list(_phrase_blocks(known.filter("item IS NOT NULL AND text IS NOT NULL").distinct(), window))
+    return list(_phrase_blocks(known.filter("text IS NOT NULL").distinct(), window))
 
 
 def _found_in(rows: DataFrame, block) -> DataFrame:
@@ -253,7 +254,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
     ``items`` (distinct ids, as text, of items with an occurring window) and
     ``spans`` (merged ranges of hit words to remove, ``first`` to before
     ``last``, counted from 0). Null and empty texts have no words. Repeated
-    items count once; other columns are ignored.
+    items count once. Words of an item without an id are hit like others, but the
+    item is not listed. Other columns are ignored.
 
     Items are sent out in blocks of about 8 million characters and texts are
     indexed in shards of about 8 MB. A task holds one block, so memory does not

@@ -30,9 +30,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _KEYWORDS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Random by nature but public: hexadecimal digests of the usual lengths, UUIDs, and plain numbers.
+#: Not secret, though hard to spell: hexadecimal digests of the usual lengths, UUIDs, plain numbers, and alphabets.
 _KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-                    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+=/_-]+)", re.I)
+                    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+=/_-]+|(?:abcdefghijklmnopqrstuvwxyz)+(?:0123456789)?(?:\+/)?=?)", re.I)
 #: What a run is made of: identifiers, which are kept whole, separators, and what stands between them.
 _PART = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[/=_-]+|[^/=_-]+", re.I)
 _RUN_BYTES = byte_class((43, 43), (45, 45), (47, 57), (61, 61), (65, 90), (95, 95), (97, 122))
@@ -53,9 +53,13 @@ def encoding(ranks_file: str):
 
 
 def is_random(string: str, coder) -> bool:
-    """Whether a string mixes character kinds and has few characters a token."""
+    """Whether a string has few characters a token.
+
+    Short words joined by separators do, too, so a string with separators must
+    mix digits, small and capital letters.
+    """
     kinds = any(map(str.isdigit, string)) + any(map(str.islower, string)) + any(map(str.isupper, string))
-    return kinds > 1 and not _KNOWN.fullmatch(string) and len(string) <= CHARS_PER_TOKEN * len(coder.encode_ordinary(string))
+    return (kinds > 1 or string.isalpha()) and not _KNOWN.fullmatch(string) and len(string) <= CHARS_PER_TOKEN * len(coder.encode_ordinary(string))
 
 
 def random_spans(run: str, coder) -> list[tuple[int, int]]:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from churnlab.llm.packing import default_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id int, key string, size long"
 ENGLISH = "the of and to in is that it was for on are with as his they at be this from have or by one had not but what all were"
@@ -59,8 +62,15 @@ def test_copies_that_share_four_fifths_are_dropped(spark, corpus):
 
 
 def test_run_packs_what_is_left(spark, corpus):
-    ids = {r["doc_id"] for r in corpus_pipeline.run(spark, corpus).select("doc_id").distinct().collect()}
-    assert ids == {*range(1, 41), 56, 57}
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{corpus}/documents.parquet").collect()}
+    tokens = {}
+    for r in sorted(corpus_pipeline.run(spark, corpus).collect(), key=lambda r: r["start"]):
+        tokens[r["doc_id"]] = tokens.get(r["doc_id"], b"") + bytes(r["ids"])
+    assert set(tokens) == {*range(1, 41), 56, 57}
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    for doc_id in {*tokens} - {56}:  # its secret is hidden
+        want = tokenizer.encode(texts[doc_id], add_special_tokens=False).ids + [1]
+        assert np.frombuffer(tokens[doc_id], "<u4").tolist() == want
 
 
 def test_stages_take_empty_tables(spark, corpus):

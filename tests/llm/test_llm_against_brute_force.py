@@ -73,10 +73,10 @@ def test_components_of_a_long_chain(spark):
 @pytest.mark.parametrize("block_chars", [decontamination.BLOCK_CHARS, 150])
 def test_benchmark_words_are_those_of_occurring_windows(spark, monkeypatch, block_chars):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
-    items = [(1, prose(1, 30)), (2, prose(2, 13)), (3, "ONLY four short words"), (4, None), (5, "!!"), (2, prose(2, 13)), (6, prose(1, 30))]
+    items = [(1, prose(1, 30)), (2, prose(2, 13)), (3, "ONLY four short words"), (4, None), (5, "!!"), (2, prose(2, 13)), (6, prose(1, 30)), (None, prose(7, 20)), (7, prose(8, 20)), (None, prose(8, 20))]
     cut = prose(1, 30).split()
     texts = [*ODD_TEXTS, prose(1, 30).upper(), " ".join(cut[5:17]), " ".join(cut[5:18]), " ".join(["the", *cut[3:20], "end"]) + " only, four! short words",
-             (prose(2, 13) + " ") * 3, prose(9, 200) + " " + prose(2, 13)]
+             (prose(2, 13) + " ") * 3, prose(9, 200) + " " + prose(2, 13), prose(7, 20) + " more words", "and " + prose(8, 20)]
     windows = {}
     for item, text in items:
         words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", fold(text))
@@ -89,7 +89,7 @@ def test_benchmark_words_are_those_of_occurring_windows(spark, monkeypatch, bloc
             for k in range(len(words) - len(window) + 1):
                 if tuple(words[k:k + len(window)]) == window:
                     hit |= set(range(k, k + len(window)))
-                    found |= owners
+                    found |= owners - {"None"}
         want[i] = (len(words), sorted(hit), sorted(found))
     rows = decontamination.find_benchmark_text(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
     got = {r["doc_id"]: (r["n_words"], [w for s in r["spans"] for w in range(s["first"], s["last"])], r["items"]) for r in rows}
@@ -167,6 +167,17 @@ def test_words_joined_to_a_key_do_not_hide_it():
         assert not secrets.secret_spans(f"/customers/payments/notifications/documents/identifier={public}/customers/payments", coder)
 
 
+def test_random_letters_are_found_and_words_are_not():
+    # All credentials are made up for this test.
+    coder, pick = secrets.encoding(secrets.default_ranks()), random.Random(6)
+    for symbols in (string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters):
+        keys = ["".join(pick.choices(symbols, k=32)) for _ in range(1000)]
+        assert sum(not secrets.secret_spans(f"key {key}.", coder) for key in keys) <= 50
+    for word in ("electroencephalographically", "rechtsschutzversicherungsgesellschaften", "is-it-ok-to-do-so-or-no-to-us", string.ascii_lowercase,
+                 string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"):
+        assert not secrets.secret_spans(f"see {word} here", coder), word
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é</p>" * 300
     pages = [(1, "http://a b", big), (2, "u", big), (3, None, None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", big), (7, "u", big)]
