@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.decontamination import drop_contaminated
 from churnlab.llm.language import fit_language_model, keep_identified
 from churnlab.llm.near_duplicates import near_duplicate_groups
-from churnlab.llm.packing import default_tokenizer, pack_documents, piece_digests
+from churnlab.llm.packing import default_tokenizer, pack_documents
 from churnlab.llm.secrets import default_ranks, redact_secrets
 from churnlab.llm.tables import DOCUMENT_COLUMNS, id_remainder, read_table
 from churnlab.session import stored
@@ -44,8 +44,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut documents into training sequences."""
-    return piece_digests(pack_documents(docs, default_tokenizer()))
+    """Cut documents into training sequences with their token ids."""
+    return pack_documents(docs, default_tokenizer())
 
 
 STAGES = [
