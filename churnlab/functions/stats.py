@@ -125,3 +125,28 @@ def with_dagostino_k2(df: DataFrame, n: str, g1: str, g2: str, k2: str = "k2",
     for name, expr in steps:
         df = df.withColumn(name, expr)
     return df.drop(*[name for name, _ in steps if name not in (k2, p)])
+
+
+def chi_square_sf(x: Column, freedom: Column) -> Column:
+    """Upper tail of the chi-square distribution with whole degrees of freedom.
+
+    A vectorised Python helper for a few summary values, like ``norm_sf``. Two
+    more degrees of freedom add one term, starting from those for one or two.
+    """
+    def tail(value: float, k: int) -> float | None:
+        if value is None or value != value:
+            return None
+        y = value / 2
+        if y <= 0:
+            return 1.0
+        half = 0.5 if k % 2 else 1.0
+        total = math.erfc(math.sqrt(y)) if k % 2 else math.exp(-y)
+        while half < k / 2:
+            total += math.exp(half * math.log(y) - y - math.lgamma(half + 1))
+            half += 1
+        return min(total, 1.0)
+
+    def upper_tail(v: pd.Series, k: pd.Series) -> pd.Series:
+        return pd.Series([tail(a, int(b)) if b == b else None for a, b in zip(v, k)], dtype="float64")
+
+    return pandas_udf(upper_tail, "double")(x, freedom)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab import presets
-from churnlab.operators import profiling, quality
+from churnlab.operators import cleaning, profiling, quality
 from churnlab.sources.tables import customer_records
 from churnlab.session import new_work_dir
 
@@ -171,3 +171,27 @@ SELECT *, list_filter([
   AS failed_rules
 FROM customer_records
 """
+
+
+def clean_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with one spelling per country and gender, no padding, no impossible values and no copies."""
+    return cleaning.clean_records(customer_records(spark, data_dir), ["source_file", "RowNumber"], presets.SPELLINGS, presets.NUMERIC_RULES)
+
+
+def _clean_sql() -> tuple[str, str]:
+    """Select list of the cleaned columns, and the names of those that changed."""
+    space = r"[\s\x0B\x{85}\p{Z}]+"
+    clean = {}
+    for c, spellings in presets.SPELLINGS.items():
+        text = f"NULLIF(regexp_replace({c}, '^{space}|{space}$', '', 'g'), '')"
+        cases = " ".join(f"WHEN strip_accents(lower({text})) IN ({str(v)[1:-1]}) THEN '{name}'" for name, v in spellings.items())
+        clean[c] = f"CASE {cases} ELSE {text} END" if spellings else text
+    clean |= {c: f"CASE WHEN {c} {bad} THEN NULL ELSE {c} END" for c, bad in presets.NUMERIC_RULES}
+    fixes = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM ({clean[c]}) THEN '{c}' END" for c in presets.RECORD_COLUMNS if c in clean)
+    return ", ".join(f"{clean.get(c, c)} AS {c}" for c in presets.RECORD_COLUMNS), fixes
+
+
+CLEAN_CUSTOMER_RECORDS_SQL = """
+SELECT {0}, list_filter([{1}], lambda x: x IS NOT NULL) AS fixes
+FROM (SELECT DISTINCT * FROM customer_records)
+""".format(*_clean_sql())

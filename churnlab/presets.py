@@ -99,3 +99,10 @@ MODEL_INPUTS = [
 MODEL_REQUIRED = ["CustomerId", *MODEL_INPUTS, "Exited"]
 
 MODEL_NAMES = ["logit_balanced_l2", "tree_entropy_d7", "forest_gini_70", "linear_svm_c4"]
+
+# Spellings of countries and genders, without case and accents.
+SPELLINGS = {
+    "Surname": {},
+    "Geography": {"France": ["france", "fr"], "Germany": ["germany", "de"], "Spain": ["spain", "espana", "es"]},
+    "Gender": {"Female": ["female", "f"], "Male": ["male", "m"]},
+}

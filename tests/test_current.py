@@ -54,6 +54,7 @@ def test_files_of_one_batch_merged_one_by_one(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", [(jobs.customer_history, jobs.CUSTOMER_HISTORY_SQL),
                                      (jobs.monthly_churn_flow, jobs.MONTHLY_CHURN_FLOW_SQL),
+                                     (jobs.early_warning_training_set, jobs.EARLY_WARNING_TRAINING_SET_SQL),
                                      (evaluation.campaign_reach, evaluation.CAMPAIGN_REACH_SQL)])
 def test_history_flow_and_reach_match_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)

@@ -18,6 +18,7 @@ CASES = [
     (quality.duplicate_rows, quality.DUPLICATE_ROWS_SQL),
     (quality.quality_by_file, quality.QUALITY_BY_FILE_SQL),
     (quality.quarantine_invalid_records, quality.QUARANTINE_INVALID_RECORDS_SQL),
+    (quality.clean_customer_records, quality.CLEAN_CUSTOMER_RECORDS_SQL),
     (profiles.column_metadata, profiles.COLUMN_METADATA_SQL),
     (profiles.value_counts, profiles.VALUE_COUNTS_SQL),
     (profiles.count_by_class, profiles.COUNT_BY_CLASS_SQL),
