@@ -28,6 +28,7 @@ SPACE = "▁"
 BLOCK = 8192
 _CACHED_PARTS = 400_000
 _LEARNT_AT_ONCE = 10_000
+_SLICE_CHARS = 2_000_000
 #: Inverted lists unpacked at once.
 _LISTS = 256
 _ALIGNERS: dict[tuple[str, str], "TokenAligner"] = {}
@@ -194,6 +195,17 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def slices(texts: list[str | None]):
+    """Ranges of texts with about ``_SLICE_CHARS`` characters each, at least one text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size >= _SLICE_CHARS:
+            yield start, i
+            start, size = i, 0
+        size += len(text or "")
+    yield start, len(texts)
+
+
 def token_aligner(byte_file: str, piece_file: str) -> TokenAligner:
     """One aligner per pair of files and Python process, shared by its tasks."""
     key = byte_file, piece_file
@@ -219,7 +231,13 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
         aligner, made = token_aligner(byte_file, piece_file), [TaskContext.get().partitionId() << 33]
 
         def align(batch):
-            sizes, groups, text, pair, times = aligner.align(batch.column(1).to_pylist())
+            texts, found = batch.column(1).to_pylist(), []
+            for top, bottom in slices(texts):
+                sizes, groups, text, pair, times = aligner.align(texts[top:bottom])
+                found.append((sizes, groups, text + top, pair, times))
+            sizes, groups, text, pair, times = zip(*found)
+            sizes, text, pair, times = map(np.concatenate, (sizes, text, pair, times))
+            groups = list(chain.from_iterable(groups))
             first = made[0]
             made[0] += len(groups)
             links = pa.StructArray.from_arrays([pa.array((pair >> 32).astype(np.int32)), pa.array(pair.astype(np.int32)),

@@ -103,6 +103,11 @@ def test_bitmaps_hold_few_and_many_places():
         assert got.tolist() == place[wanted].tolist() and sizes.tolist() == [len(held[k]) for k in owners]
 
 
+def test_slices_cover_all_texts_in_order():
+    texts = ["x" * n for n in (1_500_000, 600_000, 5, 2_500_000, 1)] + [None, ""]
+    assert list(token_alignment.slices(texts)) == [(0, 2), (2, 4), (4, 7)]
+
+
 def test_token_links_and_their_corpus_counts(spark, tmp_path):
     texts = [*ODD_TEXTS, *(prose(s, 30 + s % 50) for s in range(200))]
     got = {r["doc_id"]: r.asDict() for r in token_alignment.aligned_documents(spark, write_documents(spark, tmp_path, texts)).collect()}
