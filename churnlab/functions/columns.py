@@ -43,6 +43,11 @@ def utc_month(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
+def utc_quarter(ts: Column | str) -> Column:
+    """First day of the UTC calendar quarter of a timestamp."""
+    return F.trunc(utc_date(ts), "quarter")
+
+
 def map_labels(c: Column | str, mapping: Mapping, keep_unmapped: bool = False) -> Column:
     """Replace codes by labels; unknown codes give NULL or stay as they are."""
     items = []

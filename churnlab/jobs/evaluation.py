@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab import presets
-from churnlab.operators import evaluation, ranking
+from churnlab.operators import calibration, evaluation, ranking
 from churnlab.operators.current import latest_records
 from churnlab.sources.tables import customer_records, model_scores
 
@@ -167,6 +167,14 @@ SELECT m.*, a.auc FROM m, a
 """
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of leaving behind each test score, by the curve that the model's training scores give."""
+    scores = model_scores(spark, data_dir).where(calibration.is_finite("score"))
+    curves = calibration.fit_curves(scores.where("split = 'train'"), "model_name")
+    return calibration.with_probability(scores.where("split = 'test'").select("model_name", "CustomerId", "score", "label"),
+                                        curves, "model_name")
+
+
 def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leavers and balance that a campaign reaches if it contacts customers from the highest score down.
 

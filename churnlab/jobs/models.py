@@ -16,7 +16,7 @@ from churnlab.jobs.ingest import ingest_customer_csv
 from churnlab.jobs.tables import DEFAULT_RUN_DATE, refined_frame
 from churnlab.operators import evaluation, preparation, ranking
 from churnlab.plans import abt as abt_plan
-from churnlab.plans import modeling
+from churnlab.plans import backtest, modeling, retention
 from churnlab.session import new_work_dir, stored
 from churnlab.sources import files
 from churnlab.sources import storage
@@ -208,6 +208,22 @@ def score_uploaded_customers(spark: SparkSession, data_dir: str, run_date: dt.da
     return score_uploads(best_model(spark, data_dir), rows, path or new_work_dir(spark, "uploads"), run_date)[0]
 
 
+def retention_call_list(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                        path: str | None = None) -> DataFrame:
+    """List current customers likely to leave, riskiest first, with up to three reasons each.
+
+    The list is written to the table at ``path`` (by default a new one) as that of ``run_date``.
+    """
+    current = modeling.model_rows(current_customers(customer_records(spark, data_dir)))
+    calls = retention.call_list(best_model(spark, data_dir), current)
+    return _write_dated(calls, path or f"{new_work_dir(spark, 'retention')}/calls", run_date)
+
+
+def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a model trained only on what was known before each quarter does on the quarter's records."""
+    return backtest.backtest_by_quarter(customer_records(spark, data_dir))
+
+
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the customer attributes by how much shuffling each one harms the best model on held-out rows."""
     tuned = best_model(spark, data_dir)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from churnlab import presets
 from churnlab.jobs import models
+from churnlab.jobs.current import current_customers
 from churnlab.jobs.ingest import ingest_customer_csv
 from churnlab.operators import evaluation
-from churnlab.plans import modeling
+from churnlab.plans import modeling, retention
 from churnlab.sources.tables import customer_records
 
 
@@ -65,6 +66,35 @@ def test_uploads_are_scored_or_set_aside(spark, quick_model, mid_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 2 * len(want)
 
 
+def test_calls_are_ranked_and_name_what_lowers_the_score(spark, quick_model, small_dir):
+    tuned, _ = quick_model
+    customers = modeling.model_rows(current_customers(customer_records(spark, small_dir)))
+    # Made up for the test: a customer equal to another one but for the id.
+    twin = customers.where("Exited = 0").orderBy(F.desc("Age")).limit(1).withColumn("CustomerId", F.lit(-1).cast("long"))
+    customers = customers.unionByName(twin).cache()
+    stayers = [r.asDict() for r in customers.where("Exited = 0").collect()]
+    usual = {}
+    for c in presets.MODEL_INPUTS:
+        values = sorted(r[c] for r in stayers)
+        usual[c] = min(set(values), key=lambda v: (-values.count(v), v)) if isinstance(values[0], str) else values[(len(values) - 1) // 2]
+    assert retention.usual_values(spark.createDataFrame(stayers, customers.schema), presets.MODEL_INPUTS).first().asDict() == usual
+
+    def scores(rows):
+        out = modeling.score_rows(tuned, spark.createDataFrame(rows, customers.schema)).collect()
+        return {r["CustomerId"]: r["score"] for r in out}
+    own = scores(stayers)
+    falls = {c: scores([{**r, c: usual[c]} for r in stayers]) for c in presets.MODEL_INPUTS}
+    likely = sorted((k for k, s in own.items() if s >= 0.5), key=lambda k: (-own[k], k))
+    balances = {r["CustomerId"]: r["Balance"] for r in stayers}
+    want = []
+    for i, k in enumerate(likely):
+        change = sorted((falls[c][k] - own[k], c) for c in presets.MODEL_INPUTS)
+        want.append((i + 1, k, own[k], balances[k], [c for d, c in change if d < 0][:3]))
+    got = sorted(map(tuple, retention.call_list(tuned, customers).collect()))
+    assert got == want and len(want) > 10 and -1 in likely
+    assert retention.call_list(tuned, customers.where("false")).count() == 0
+
+
 def test_shuffling_an_attribute_shows_its_influence(quick_model):
     tuned, data = quick_model
     only = data.held_out.withColumn("Tenure", F.lit(3))
@@ -168,8 +198,6 @@ def test_candidate_scores_laws(spark, small_dir):
 
 
 def test_score_current_customers_laws(spark, small_dir):
-    from churnlab.jobs.current import current_customers
-    from churnlab.operators import evaluation
     scores = models.score_current_customers(spark, small_dir)
     rows = scores.collect()
     assert rows and len({r["CustomerId"] for r in rows}) == len(rows)
