@@ -22,8 +22,10 @@ def many_ranges(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.mark.parametrize("rows_per_task", [0, quantiles.ROWS_PER_TASK])
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_quantiles_equal_numpy(spark, request, which, many_ranges):
+def test_quantiles_equal_numpy(spark, request, which, rows_per_task, many_ranges, monkeypatch):
+    monkeypatch.setattr(quantiles, "ROWS_PER_TASK", rows_per_task)
     df = customer_records(spark, request.getfixturevalue(which))
     cols = ["Balance", "EstimatedSalary", "CreditScore", "Tenure"]
     got = quantiles.exact_quantiles(df, cols, PROBS).first()
@@ -32,6 +34,16 @@ def test_quantiles_equal_numpy(spark, request, which, many_ranges):
         np.testing.assert_allclose(got[c], np.quantile(table[c].dropna(), PROBS), rtol=1e-12)
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 999, 1000, 1001, 200_003])
+def test_quantiles_of_ties_and_far_values(spark, n):
+    """Half of x is one value; y doubles its distances; z is spread evenly over many tasks."""
+    df = spark.range(0, n, 1, 13).select(F.when(F.col("id") % 2 == 0, 5.0).otherwise(F.hash("id") % 1000).alias("x"),
+                                         F.pow(F.lit(2.0), F.hash("id") % 900).alias("y"), F.hash("id").cast("double").alias("z"))
+    got, table = quantiles.exact_quantiles(df, ["x", "y", "z"], PROBS).first(), df.toPandas()
+    for c in table:
+        np.testing.assert_allclose(got[c], np.quantile(table[c], PROBS), rtol=1e-9)
+
+
 def test_quantiles_of_few_and_no_values(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, 7.0), (3.0, None), (10.0, None)], "x double, y double")
     row = quantiles.exact_quantiles(df, ["x", "y"], [0.25, 0.75]).first()
