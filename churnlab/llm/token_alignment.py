@@ -33,7 +33,8 @@ _SLICE_CHARS = 2_000_000
 _LISTS = 256
 _ALIGNERS: dict[tuple[str, str], "TokenAligner"] = {}
 #: A space after a visible character; no token of either kind reaches across its start.
-_CUT = re.compile(r"(?<=\S) ")
+#: One that ends the text stays with the part before it, as no part may be empty.
+_CUT = re.compile(r"(?<=\S) (?!\Z)")
 _WIDE = re.compile(r"\s ")
 #: White space for Python, but not for the byte-level tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -155,7 +156,8 @@ class TokenAligner(dict):
             elif not self.cuts or _SEPARATORS.search(text):
                 parts = [text]
             else:
-                parts = _CUT.split(text) if _WIDE.search(text) else text.split(" ")
+                outer = text[0] == " " or text[-1] == " "
+                parts = _CUT.split(text) if outer or _WIDE.search(text) else text.split(" ")
             owned.append(list(map(self.__getitem__, parts)))
         self.learn()
         counts = np.array([len(own) for own in owned])

@@ -136,6 +136,14 @@ def test_token_links_and_their_corpus_counts(spark, tmp_path):
     assert counts == {p: (n, times[p]) for p, n in holders.items()}
 
 
+def test_texts_that_start_or_end_with_spaces_keep_their_tokens():
+    aligner = token_alignment.token_aligner(*token_alignment.default_files())
+    texts = [" start", "end ", " ", "  ", " both sides ", "line\n ", "two  ", "\u3000 wide \u3000"]
+    sizes = aligner.align(texts)[0]
+    want = [[len(side) for side in aligned(text, aligner)] for text in texts]
+    assert sizes[:, :2].tolist() == want and min(map(min, want)) > 0
+
+
 def without_repeats(texts, window=13):
     """Words, removed words and kept words of each text, ids in order."""
     first, result = {}, []
