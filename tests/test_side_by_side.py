@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
-from churnlab.plans import modeling
+from churnlab.plans import modeling, side_by_side
 from churnlab.sources.tables import customer_records
 
 
@@ -30,3 +32,15 @@ def test_linear_models_match_single_fits(train, name, settings):
     together = modeling._fold_recalls(family, est, train, maps, 1)
     for params, recalls in zip(maps, together):
         assert abs(recalls[2] - _recall(est.fit(train.where("fold <> 2"), params), train.where("fold = 2"))) < 1
+
+
+def test_smaller_forests_are_parts_of_a_larger_one(train):
+    # Without chance in rows and features, trees of one depth are equal however many there are.
+    est = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", bootstrap=False,
+                                 featureSubsetStrategy="all", seed=1)
+    sizes = [(3, 6), (1, 2), (2, 4)]
+    together = side_by_side.forest_recalls(train, est, sizes, 2)
+    for (trees, depth), recalls in zip(sizes, together):
+        for k in (0, 1):
+            alone = est.copy({est.numTrees: trees, est.maxDepth: depth}).fit(train.where(F.col("fold") != k))
+            assert abs(recalls[k] - _recall(alone, train.where(F.col("fold") == k))) < 1e-9
