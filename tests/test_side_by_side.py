@@ -44,3 +44,7 @@ def test_smaller_forests_are_parts_of_a_larger_one(train):
         for k in (0, 1):
             alone = est.copy({est.numTrees: trees, est.maxDepth: depth}).fit(train.where(F.col("fold") != k))
             assert abs(recalls[k] - _recall(alone, train.where(F.col("fold") == k))) < 1e-9
+
+
+def test_a_search_compares_settings_on_all_training_rows(train):
+    assert train.where("NOT searched").count() == 0 and modeling.SEARCH_ROWS > 10 ** 12
