@@ -86,3 +86,17 @@ def test_folds_are_even_among_copies_and_missing_classes(spark, many_ranges):
     for y in (None, 1, 2):
         sizes = [r["count"] for r in got if r["y"] == y]
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_row_numbers_take_more_ranges_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 50)
+    df = spark.range(2000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("x"))
+    ranged = ranking.order_ranges(df, ["g"], ["x"])
+    assert ranged.groupBy(ranking.RANGE).count().agg(F.max("count")).first()[0] < 150
+    numbered = ranking.row_numbers(df, ["g"], [F.desc("x")], "n")
+    # Rows are not shuffled again after they were put in order.
+    assert "BroadcastHashJoin" in numbered._jdf.queryExecution().executedPlan().toString()
+    rows = numbered.collect()
+    for g in range(3):
+        own = sorted((r for r in rows if r["g"] == g), key=lambda r: -r["x"])
+        assert [r["n"] for r in own] == list(range(1, len(own) + 1)) and len(own) > 600
