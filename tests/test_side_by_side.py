@@ -48,3 +48,8 @@ def test_smaller_forests_are_parts_of_a_larger_one(train):
 
 def test_a_search_compares_settings_on_all_training_rows(train):
     assert train.where("NOT searched").count() == 0 and modeling.SEARCH_ROWS > 10 ** 12
+
+
+def test_more_rows_are_held_by_more_tasks(train, monkeypatch):
+    monkeypatch.setattr(side_by_side, "ROWS_PER_TASK", 500)
+    assert side_by_side._blocks(train).getNumPartitions() == -(-train.count() // 500)
