@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
@@ -197,6 +199,24 @@ def test_candidate_scores_laws(spark, small_dir):
             assert r["rank"] == 1 + sum(o["mean_recall"] > r["mean_recall"] for o in own)
 
 
+def test_single_trees_vary_in_depth_features_and_thresholds(spark, quick_model, monkeypatch):
+    settings = modeling.tree_space(random.Random(1))
+    assert len({modeling.params_json(s) for s in settings}) == 10
+    assert {(s["max_features"], s["splitter"]) for s in settings} == {(f, s) for f in ("sqrt", "all") for s in ("best", "random")}
+    grown, whole = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *a: grown.append(1) or whole(*a))
+    tuned = modeling.tune(quick_model[1], "decision_tree")
+    # Four kinds of tree on five folds, and the best one on all rows.
+    assert len(grown) == 21 and len(tuned.candidates) == 10
+    family = modeling.FAMILIES["decision_tree"]
+    est = family.make()
+    train = quick_model[1].train
+    for setting, recalls in tuned.candidates:
+        if setting["max_features"] == "all":
+            alone = est.fit(train.where("fold <> 1"), family.params(est, setting, 1.0)).transform(train.where("fold = 1 AND label = 1"))
+            assert abs(recalls[1] - 100 * alone.where("prediction = 1").count() / alone.count()) < 1e-9
+
+
 def test_score_current_customers_laws(spark, small_dir):
     scores = models.score_current_customers(spark, small_dir)
     rows = scores.collect()
