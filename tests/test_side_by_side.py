@@ -46,6 +46,16 @@ def test_smaller_forests_are_parts_of_a_larger_one(train):
             assert abs(recalls[k] - _recall(alone, train.where(F.col("fold") == k))) < 1e-9
 
 
+def test_forests_keep_the_nodes_of_rows_while_they_grow(train):
+    est = modeling.FAMILIES["random_forest"].make()
+    assert est.getCacheNodeIds()
+    small = {est.numTrees: 3, est.maxDepth: 4}
+    # Reading one file in one task, so that both draw the same rows.
+    rows = train.coalesce(1)
+    kept, again = (est.copy(small | {est.cacheNodeIds: c}).fit(rows).toDebugString.split("\n", 1)[1] for c in (True, False))
+    assert kept == again
+
+
 def test_a_search_compares_settings_on_all_training_rows(train):
     assert train.where("NOT searched").count() == 0 and modeling.SEARCH_ROWS > 10 ** 12
 
